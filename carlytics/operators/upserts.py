@@ -1,0 +1,75 @@
+"""Keyed tables kept current by merging batches into them.
+
+A keyed table is Parquet partitioned by a hash bucket of its key. Merging a
+batch reads only the buckets the batch touches, reduces old and new rows to one
+row per key with an idempotent rule, and replaces just those buckets (dynamic
+partition overwrite). Because the rule picks one row from the union, merging
+the same batch twice leaves the table unchanged, and an older row arriving late
+never replaces a newer one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from carlytics.operators.latest import latest_per_key
+from carlytics.storage import shared_root
+
+BUCKET = "_bucket"
+DEFAULT_BUCKETS = 64
+
+
+def current_listings(clean: DataFrame) -> DataFrame:
+    """One clean row per listing: greatest scraped_at, then ingested_at, then the least values."""
+    return latest_per_key(clean, "listing_id")
+
+
+def with_bucket(df: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table without its bucket column, or None when it does not exist yet."""
+    try:
+        return spark.read.parquet(path).drop(BUCKET)
+    except AnalysisException:
+        return None
+
+
+def merge_into(
+    spark: SparkSession,
+    path: str,
+    batch: DataFrame,
+    key: str,
+    reduce: Callable[[DataFrame], DataFrame],
+    buckets: int = DEFAULT_BUCKETS,
+) -> None:
+    """Merge `batch` into the keyed table at `path` with the per-key rule `reduce`.
+
+    `reduce` maps rows (old and new together) to one row per key and must not
+    depend on how many times a row occurs. Only touched buckets are read and
+    rewritten; the merged rows are checkpointed to the shared checkpoint
+    folder first so the write never reads the files it replaces.
+    """
+    shared_root(spark)
+    fresh = with_bucket(batch, key, buckets)
+    touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    try:
+        old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+        rows = old.unionByName(fresh.select(*old.columns))
+    except AnalysisException:
+        rows = fresh
+    merged = reduce(rows.drop(BUCKET))
+    merged = with_bucket(merged, key, buckets).checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
