@@ -22,7 +22,7 @@ NUMERIC = ("year", "daysonmarket")
 def _prepared(clean: DataFrame) -> DataFrame:
     return clean.select(
         "listing_id",
-        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CATEGORICAL],
+        *[F.col(c) for c in CATEGORICAL],
         *[F.col(c).cast("double").alias(c) for c in NUMERIC],
         F.col("price"),
         F.log1p("price").alias("label"),
