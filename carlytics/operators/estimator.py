@@ -29,7 +29,7 @@ def _prepared(clean: DataFrame) -> DataFrame:
     )
 
 
-def price_pipeline(reg_param: float = 0.05, max_iter: int = 50) -> Pipeline:
+def price_pipeline(reg_param: float = 0.3, max_iter: int = 50) -> Pipeline:
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="frequencyDesc")
         for c in CATEGORICAL
@@ -47,7 +47,7 @@ def price_pipeline(reg_param: float = 0.05, max_iter: int = 50) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, imputer, assembler, model])
 
 
-def train_price_model(clean: DataFrame, reg_param: float = 0.05) -> PipelineModel:
+def train_price_model(clean: DataFrame, reg_param: float = 0.3) -> PipelineModel:
     """Fit the pipeline on clean listings that have a positive price."""
     train = _prepared(clean).where(F.col("price") > 0)
     return price_pipeline(reg_param).fit(train)
@@ -63,6 +63,6 @@ def score_listings(model: PipelineModel, clean: DataFrame) -> DataFrame:
     )
 
 
-def listing_price_estimator(clean: DataFrame, reg_param: float = 0.05) -> DataFrame:
+def listing_price_estimator(clean: DataFrame, reg_param: float = 0.3) -> DataFrame:
     """Train on the clean listings and score every one of them."""
     return score_listings(train_price_model(clean, reg_param), clean)
