@@ -1,0 +1,23 @@
+"""Spreading narrow inputs before CPU-heavy row work.
+
+A table stored as a few large row groups is read by as few tasks, and
+everything up to the first shuffle (tokenizing descriptions, parsing lines)
+then runs on those few cores. Such inputs are redistributed over the
+session's default parallelism first. Inputs that already have enough
+partitions, as any large table does, are left alone, so no extra shuffle is
+added at scale.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """`df`, round-robin repartitioned when it has fewer than `min_partitions` partitions."""
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carlytics.functions.columns import price_band
 from carlytics.sources import export_lines as lines_ops
-from carlytics.streaming.listings import band_contributions, band_state, publish_band_report
+from carlytics.operators.segments import band_contributions, band_state
+from carlytics.streaming.listings import publish_band_report
 
 
 def stream_export_band_report(
