@@ -389,6 +389,42 @@ FROM ({CLEAN_LISTINGS_SQL}) c"""
 
 TEXT_GLOB_SCAN_SQL = "SELECT value FROM export_lines"
 
+_VALIDATED_COLUMNS = {
+    "price": r"CASE WHEN regexp_full_match(price, '[0-9]+(\.[0-9]+)?') THEN 1 END",
+    "year": "CASE WHEN regexp_full_match(year, '[0-9]{4}') THEN 1 END",
+    "daysonmarket": _DAYS,
+}
+
+DROP_SPARSE_COLUMNS_SQL = "SELECT *, total_rows > 0 AND null_rows * 10 > total_rows * 7 AS dropped FROM (" + " UNION ALL ".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{c}' AS column_name, "
+    f"CAST(COUNT(*) FILTER (WHERE ({_VALIDATED_COLUMNS.get(c, c)}) IS NULL) AS BIGINT) AS null_rows, "
+    f"CAST(COUNT(*) AS BIGINT) AS total_rows FROM car_listings"
+    for i, c in enumerate(_RAW_COLUMNS)
+) + ") p"
+
+_CATALOG_KEYS = r"""names AS (
+  SELECT lower(spelling) AS match_key, arg_min(make_id, make_id) AS make_id, arg_min(make_name, make_id) AS catalog_make
+  FROM (SELECT make_id, make_name, unnest(list_prepend(make_name, aliases)) AS spelling FROM make_catalog) e
+  GROUP BY 1
+)"""
+
+_STRIP = r"regexp_replace(make_name, '^\s+|\s+$', '', 'g')"
+
+MAKE_CATALOG_MATCH_SQL = f"""WITH {_CATALOG_KEYS}
+SELECT s.raw_make, n.make_id, n.catalog_make, s.rows
+FROM (SELECT make_name AS raw_make, COUNT(*) AS rows FROM car_listings GROUP BY 1) s
+LEFT JOIN names n ON lower(regexp_replace(s.raw_make, '^\\s+|\\s+$', '', 'g')) = n.match_key"""
+
+CATALOG_MAKE_SUMMARY_SQL = _with_clean(
+    f""", {_CATALOG_KEYS},
+m AS (SELECT c.*, n.make_id, n.catalog_make FROM clean c
+      LEFT JOIN names n ON lower({_STRIP}) = n.match_key)
+SELECT make_id, catalog_make, COUNT(*) AS total_cars, COUNT(DISTINCT model_name) AS models,
+  MIN(price) AS min_price, MAX(price) AS max_price,
+  {_mean_cents('SUM(CAST(price AS DECIMAL(26,6)))', 'COUNT(price)')} AS avg_price
+FROM m GROUP BY make_id, catalog_make"""
+)
+
 ROWS_EQUAL_CLEAN = {
     "summary_sql_view": MAKE_MODEL_SUMMARY_SQL,
     "summary_catalog_table": MAKE_MODEL_SUMMARY_SQL,
@@ -442,6 +478,9 @@ QUERIES = {
     "listing_price_history": LISTING_PRICE_HISTORY_SQL,
     "sold_time_to_sale": SOLD_TIME_TO_SALE_SQL,
     "daily_listing_counts_windowed": DAILY_LISTING_COUNTS_SQL,
+    "drop_sparse_columns": DROP_SPARSE_COLUMNS_SQL,
+    "make_catalog_match": MAKE_CATALOG_MATCH_SQL,
+    "catalog_make_summary": CATALOG_MAKE_SUMMARY_SQL,
     "csv_multiline_scan": CSV_MULTILINE_SCAN_SQL,
     "csv_roundtrip": CSV_ROUNDTRIP_SQL,
     "text_glob_scan": TEXT_GLOB_SCAN_SQL,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from carlytics.operators import dimensions, estimator, events, latest, sampling, segments, statistics, summary, vehicles
 from carlytics.operators.upserts import current_listings
 from carlytics.plans.cleaning_jobs import clean_listings, raw_listings
+from carlytics.sources.parquet_files import write_parquet
 from carlytics.sources.tables import read_table
 from carlytics.storage import work_path
 
@@ -25,7 +26,7 @@ def make_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_summary(summary_df: DataFrame, path: str) -> None:
     """Store the summary as unpartitioned Parquet in make and model order, replacing `path`."""
-    summary.ordered_summary(summary_df).write.mode("overwrite").parquet(path)
+    write_parquet(summary.ordered_summary(summary_df), path)
 
 
 def model_counts(spark: SparkSession, data_dir: str) -> DataFrame:

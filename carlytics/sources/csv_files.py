@@ -25,19 +25,24 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | None, multiline: bool = True) -> DataFrame:
     """Read headed CSV files under `path` (a file, folder or glob) with `schema`.
 
-    Quoted fields may span lines. Empty fields, quoted or not, come back NULL.
+    Quoted fields may span lines; malformed records are kept (PERMISSIVE).
+    Empty fields, quoted or not, come back NULL. With `schema=None` the column
+    types are inferred, which costs an extra pass over the files and makes
+    validation see numbers re-printed as text (`2019` becomes `2019.0`), so
+    jobs declare a schema instead.
     """
-    df = (
+    reader = (
         spark.read.options(**CSV_DIALECT)
         .option("multiLine", "true" if multiline else "false")
         .option("mode", "PERMISSIVE")
-        .option("enforceSchema", "false")
-        .schema(schema)
-        .csv(path)
     )
+    if schema is None:
+        df = reader.option("inferSchema", "true").csv(path)
+    else:
+        df = reader.option("enforceSchema", "false").schema(schema).csv(path)
     return df.select(
         *[
             F.when(F.col(f.name) != "", F.col(f.name)).alias(f.name)
