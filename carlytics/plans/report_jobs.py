@@ -19,9 +19,16 @@ from carlytics.sources.tables import read_table
 from carlytics.storage import work_path
 
 
-def make_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per make and model: rows, lowest/highest/mean price, distinct years."""
-    return summary.make_model_summary(clean_listings(spark, data_dir))
+def make_model_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Per make and model: rows, lowest/highest/mean price, distinct years.
+
+    Rows come in make, then model order. With `output` the summary is also
+    stored there as Parquet, replacing earlier output.
+    """
+    result = summary.ordered_summary(summary.make_model_summary(clean_listings(spark, data_dir)))
+    if output:
+        write_summary(result, output)
+    return result
 
 
 def write_summary(summary_df: DataFrame, path: str) -> None:
@@ -46,7 +53,7 @@ def model_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summary.summary_head(make_model_summary(spark, data_dir))
+    return summary.summary_head(summary.make_model_summary(clean_listings(spark, data_dir)))
 
 
 def segment_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +112,7 @@ def summary_catalog_table(spark: SparkSession, data_dir: str, table: str = "cars
 def parquet_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the summary as Parquet (replacing earlier output) and read it back."""
     path = path or work_path(spark, "make-model-summary")
-    write_summary(make_model_summary(spark, data_dir), path)
+    make_model_summary(spark, data_dir, output=path)
     return spark.read.parquet(path)
 
 
