@@ -28,8 +28,10 @@ def current_listings(clean: DataFrame) -> DataFrame:
     return latest_per_key(clean, "listing_id")
 
 
-def with_bucket(df: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+def with_bucket(df: DataFrame, key, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """`df` plus the bucket number of `key` (a column name or several)."""
+    cols = [key] if isinstance(key, str) else list(key)
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int"))
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
@@ -40,36 +42,57 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def touched_buckets(df: DataFrame) -> list[int]:
+    """Bucket numbers present in a bucketed frame (at most the bucket count)."""
+    return [r[0] for r in df.select(BUCKET).distinct().collect()]
+
+
+def read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
+    """Rows of the stored table in the given buckets (partition pruning), or None."""
+    try:
+        return spark.read.parquet(path).where(F.col(BUCKET).isin(buckets))
+    except AnalysisException:
+        return None
+
+
+def replace_buckets(df: DataFrame, path: str) -> None:
+    """Write a bucketed frame, replacing only the buckets it holds.
+
+    The rows are checkpointed to the shared checkpoint folder first, so the
+    write never reads the files it replaces.
+    """
+    shared_root(df.sparkSession)
+    stable = df.checkpoint(eager=True)
+    (
+        stable.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+
+
 def merge_into(
     spark: SparkSession,
     path: str,
     batch: DataFrame,
-    key: str,
+    key,
     reduce: Callable[[DataFrame], DataFrame],
     buckets: int = DEFAULT_BUCKETS,
-) -> None:
+    bucket_by=None,
+) -> list[int]:
     """Merge `batch` into the keyed table at `path` with the per-key rule `reduce`.
 
-    `reduce` maps rows (old and new together) to one row per key and must not
-    depend on how many times a row occurs. Only touched buckets are read and
-    rewritten; the merged rows are checkpointed to the shared checkpoint
-    folder first so the write never reads the files it replaces.
+    `reduce` maps rows (old and new together) to one row per key and must give
+    the same result however often a row occurs, so merging a batch twice
+    changes nothing. Rows are bucketed by `bucket_by` (default: the key); only
+    touched buckets are read and rewritten. Returns the touched buckets.
     """
-    shared_root(spark)
-    fresh = with_bucket(batch, key, buckets)
-    touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
+    fresh = with_bucket(batch, bucket_by or key, buckets)
+    touched = touched_buckets(fresh)
     if not touched:
-        return
-    try:
-        old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-        rows = old.unionByName(fresh.select(*old.columns))
-    except AnalysisException:
-        rows = fresh
-    merged = reduce(rows.drop(BUCKET))
-    merged = with_bucket(merged, key, buckets).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+        return []
+    old = read_buckets(spark, path, touched)
+    rows = fresh if old is None else old.unionByName(fresh.select(*old.columns))
+    merged = with_bucket(reduce(rows.drop(BUCKET)), bucket_by or key, buckets)
+    replace_buckets(merged, path)
+    return touched

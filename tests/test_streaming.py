@@ -71,7 +71,7 @@ def test_stream_daily_counts_equal_batch(spark, scratch):
     expected = clean.groupBy(
         F.date_trunc("day", "scraped_at").cast("timestamp_ntz").alias("window_start"), "make_name"
     ).agg(F.count(F.lit(1)).alias("scrapes"), F.count_distinct("listing_id").alias("listings"))
-    got = spark.read.parquet(out).select("window_start", "make_name", "scrapes", "listings")
+    got = listings.read_daily_counts(spark, out)
     assert_same_rows(rows_of(got), rows_of(expected))
 
 
