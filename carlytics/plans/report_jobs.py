@@ -197,3 +197,25 @@ def sold_time_to_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.groupBy("make_name", "model_name").agg(
         F.count(F.lit(1)).alias("sold_listings"), F.avg(days).alias("avg_days_to_sale")
     )
+
+
+def price_drop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per make and model: listings with offer history, how many were cut, and by how much.
+
+    Uses each listing's offered prices from the event feed (as
+    `listing_price_history`) and its make and model from its latest clean
+    scrape. `drop_share` is the mean of (first price - last price) / first
+    price over listings with at least two offers and a positive first price.
+    Both inputs are one row per listing before the join.
+    """
+    history = events.listing_price_history(price_events(spark, data_dir))
+    current = current_clean_listings(spark, data_dir).select("listing_id", "make_name", "model_name")
+    first = F.element_at("prices", 1)
+    last = F.element_at("prices", -1)
+    joined = current.join(history, "listing_id")
+    return joined.groupBy("make_name", "model_name").agg(
+        F.count(F.lit(1)).alias("listings_with_offers"),
+        F.count_if(F.col("drops") > 0).alias("listings_cut"),
+        F.sum("drops").alias("price_cuts"),
+        F.avg(F.when((F.size("prices") >= 2) & (first > 0), (first - last) / first)).alias("drop_share"),
+    )

@@ -110,3 +110,28 @@ def test_orphans_and_dealers_are_disjoint(spark, sf_small):
     dealers = {r.dealer_id for r in read_table(spark, sf_small, "dealers").collect()}
     orphans = report_jobs.orphan_dealer_refs(spark, sf_small).collect()
     assert all(r.dealer_id not in dealers and r.rows >= r.listings >= 1 for r in orphans)
+
+
+def test_price_drop_summary_against_history(spark, sf_small):
+    hist = {r.listing_id: list(r.prices) for r in report_jobs.listing_price_history(spark, sf_small).collect()}
+    cur = {r.listing_id: (r.make_name, r.model_name) for r in report_jobs.current_clean_listings(spark, sf_small).collect()}
+    expected = defaultdict(lambda: [0, 0, 0, []])
+    for lid, prices in hist.items():
+        if lid not in cur:
+            continue
+        e = expected[cur[lid]]
+        drops = sum(1 for a, b in zip(prices, prices[1:]) if b < a)
+        e[0] += 1
+        e[1] += drops > 0
+        e[2] += drops
+        if len(prices) >= 2 and prices[0] > 0:
+            e[3].append((prices[0] - prices[-1]) / prices[0])
+    got = report_jobs.price_drop_summary(spark, sf_small).collect()
+    assert len(got) == len(expected)
+    for r in got:
+        n, cut, cuts, shares = expected[(r.make_name, r.model_name)]
+        assert (r.listings_with_offers, r.listings_cut, r.price_cuts) == (n, cut, cuts)
+        if shares:
+            assert math.isclose(r.drop_share, sum(shares) / len(shares), rel_tol=1e-9, abs_tol=1e-12)
+        else:
+            assert r.drop_share is None
