@@ -87,3 +87,34 @@ def test_rejects_law(spark, sf_small):
     rejects = export_jobs.export_rejects(spark, sf_small)
     assert headers + kept + rejects.count() == total
     assert {r.reason for r in rejects.select("reason").distinct().collect()} <= {"short", "bad_number"}
+
+
+def _python_line_outcome(value):
+    """('header'|'short'|'bad_number'|'kept', typed record or None) for one line."""
+    if value == HEADER:
+        return "header", None
+    f = py_fields(value)
+    if len(f) < 7:
+        return "short", None
+    price, days = py_number(f[2]), py_number(f[5])
+    if price is None or days is None:
+        return "bad_number", None
+    year = int(f[3]) if re.fullmatch(r"[0-9]+", f[3]) else None
+    return "kept", (f[0] or None, f[1] or None, price, year, f[4] or None, days, f[6] or None)
+
+
+def test_kept_and_rejected_lines_match_python(spark, sf_small):
+    lines = read_table(spark, sf_small, "export_lines").collect()
+    outcome = {r.line_id: _python_line_outcome(r.value) for r in lines}
+    kept = {
+        r.line_id: (r.make_name, r.model_name, r.price, r.year, r.city, r.daysonmarket, r.description)
+        for r in export_jobs.reject_malformed_rows(spark, sf_small).collect()
+    }
+    rejected = {r.line_id: r.reason for r in export_jobs.export_rejects(spark, sf_small).collect()}
+    for line_id, (kind, record) in outcome.items():
+        if kind == "kept":
+            assert kept[line_id] == record
+        elif kind == "header":
+            assert line_id not in kept and line_id not in rejected
+        else:
+            assert rejected[line_id] == kind
