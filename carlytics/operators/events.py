@@ -50,7 +50,7 @@ def state_parts(typed: DataFrame) -> DataFrame:
 
     Both 'latest' values are maxima of structs ordered by (event_time,
     event_id), so partial results merge by taking the greater one and counts
-    merge by adding; `merge_state` relies on that.
+    merge by adding; the streaming state merge relies on that.
     """
     priced = F.col("kind").isin(*ACTIVE_TYPES) & F.col("price").isNotNull()
     return typed.groupBy("listing_id").agg(
@@ -60,15 +60,6 @@ def state_parts(typed: DataFrame) -> DataFrame:
     )
 
 
-def merge_state(parts: DataFrame) -> DataFrame:
-    """Combine several partial states per listing into one."""
-    return parts.groupBy("listing_id").agg(
-        F.max("last_event").alias("last_event"),
-        F.max("last_offer").alias("last_offer"),
-        F.sum("events").alias("events"),
-    )
-
-
 def finish_state(state: DataFrame) -> DataFrame:
     """Readable current state: status, current price, last event time, events."""
     kind = F.col("last_event.kind")

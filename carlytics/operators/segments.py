@@ -78,27 +78,6 @@ def segment_top_words(clean: DataFrame, keys=SEGMENT_KEYS, k: int = 3) -> DataFr
     return top_terms(segment_term_counts(clean, keys), keys, k)
 
 
-def _top_word_arrays(top: DataFrame, keys) -> DataFrame:
-    return top.groupBy(*keys).agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("rank", "word"))), lambda x: x["word"]).alias(
-            "top_words"
-        )
-    )
-
-
-def assemble_report(days: DataFrame, top: DataFrame, keys=SEGMENT_KEYS) -> DataFrame:
-    """Join per-group day figures with ranked words; groups without words get []."""
-    arrays = _top_word_arrays(top, keys)
-    cond = [days[k].eqNullSafe(arrays[k]) for k in keys]
-    joined = days.join(arrays, cond, "left")
-    return joined.select(
-        *[days[k] for k in keys],
-        days["total_cars"],
-        days["avg_days"],
-        F.coalesce(arrays["top_words"], F.array().cast("array<string>")).alias("top_words"),
-    )
-
-
 def band_contributions(rows: DataFrame, keys=SEGMENT_KEYS) -> DataFrame:
     """Per measurable row: one NULL-word entry carrying its days, one entry per word."""
     return rows.select(

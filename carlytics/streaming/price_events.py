@@ -38,8 +38,6 @@ def read_event_stream(spark: SparkSession, source_dir: str, files_per_batch: int
     )
 
 
-EVENT_DDL = PRICE_EVENT_SCHEMA
-
 # Ship this module's stateful function to Python workers by value, so workers
 # need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -71,7 +69,7 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     """Each event once: its first delivered copy, in the micro-batch where it first appears."""
     return stream.groupBy("event_id").applyInPandasWithState(
         _first_copy,
-        outputStructType=EVENT_DDL,
+        outputStructType=PRICE_EVENT_SCHEMA,
         stateStructType="seen boolean",
         outputMode="append",
         timeoutConf="NoTimeout",
