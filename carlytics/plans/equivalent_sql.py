@@ -365,7 +365,8 @@ SOLD_TIME_TO_SALE_SQL = f"""WITH cur AS ({CURRENT_LISTINGS_SQL}), {_DEDUP_EVENTS
 first_seen AS (SELECT listing_id, MIN(scraped_at) AS first_seen FROM car_listings GROUP BY 1),
 sold AS (SELECT listing_id, MIN(event_time) AS sold_at FROM typed WHERE kind = 'sold' GROUP BY 1)
 SELECT make_name, model_name, COUNT(*) AS sold_listings,
-  AVG((epoch_us(sold_at) - epoch_us(first_seen)) / 86400000000.0) AS avg_days_to_sale
+  CAST(SUM(CAST(epoch_us(sold_at) - epoch_us(first_seen) AS HUGEINT)) AS DOUBLE)
+    / (CAST(COUNT(*) AS DOUBLE) * 86400000000.0) AS avg_days_to_sale
 FROM cur JOIN first_seen USING (listing_id) JOIN sold USING (listing_id)
 GROUP BY make_name, model_name"""
 

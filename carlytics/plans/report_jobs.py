@@ -193,10 +193,13 @@ def sold_time_to_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     first_seen = raw_listings(spark, data_dir).groupBy("listing_id").agg(F.min("scraped_at").alias("first_seen"))
     sold = events.sold_at(price_events(spark, data_dir))
     joined = current.join(first_seen, "listing_id").join(sold, "listing_id")
-    days = F.timestamp_diff("MICROSECOND", F.col("first_seen"), F.col("sold_at")) / F.lit(86_400_000_000.0)
-    return joined.groupBy("make_name", "model_name").agg(
-        F.count(F.lit(1)).alias("sold_listings"), F.avg(days).alias("avg_days_to_sale")
+    micros = F.timestamp_diff("MICROSECOND", F.col("first_seen"), F.col("sold_at")).cast("decimal(38,0)")
+    agg = joined.groupBy("make_name", "model_name").agg(
+        F.count(F.lit(1)).alias("sold_listings"), F.sum(micros).alias("_micros")
     )
+    # Summing whole microseconds is exact, so the mean does not depend on the order rows are added.
+    mean_days = F.col("_micros").cast("double") / (F.col("sold_listings").cast("double") * F.lit(86_400_000_000.0))
+    return agg.select("make_name", "model_name", "sold_listings", mean_days.alias("avg_days_to_sale"))
 
 
 def price_drop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
