@@ -123,12 +123,15 @@ def main(argv=None) -> int:
     parser.add_argument("--csv", action="store_true", help="read the input as headed multi-line CSV")
     args = parser.parse_args(argv)
 
-    from carlytics.sources.csv_files import read_csv
+    from pyspark.sql import functions as F
+
+    from carlytics.sources.csv_files import read_string_csv
     from carlytics.sources.tables import RAW_LISTING_SCHEMA
 
     spark = SparkSession.builder.appName("clean-listings").getOrCreate()
     if args.csv:
-        raw = read_csv(spark, args.input, RAW_LISTING_SCHEMA)
+        # Columns are taken by header name, every one as text; only the id is typed.
+        raw = read_string_csv(spark, args.input).withColumn("listing_id", F.col("listing_id").try_cast("bigint"))
     else:
         raw = spark.read.schema(RAW_LISTING_SCHEMA).parquet(args.input)
     write_clean_table(spark, raw, args.output, args.quarantine)
