@@ -19,7 +19,7 @@ from carlytics.streaming.listings import publish_band_report
 
 
 def stream_export_band_report(
-    spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str, files_per_batch: int = 100
 ) -> StreamingQuery:
     lines = spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", files_per_batch).text(source_dir)
     parsed = lines_ops.parse_csv_lines(lines_ops.drop_header_lines(lines), keep=())

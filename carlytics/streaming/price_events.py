@@ -30,7 +30,7 @@ from carlytics.sources.tables import PRICE_EVENT_SCHEMA
 EVENT_COLUMNS = ("event_id", "listing_id", "event_type", "new_price", "event_time", "received_at", "source")
 
 
-def read_event_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def read_event_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 100) -> DataFrame:
     return (
         spark.readStream.schema(PRICE_EVENT_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -114,7 +114,7 @@ def stream_price_events(
     events_dir: str,
     checkpoint_dir: str,
     state_dir: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int = 100,
 ) -> StreamingQuery:
     """Pass each event on once to `events_dir`; optionally keep listing state current.
 
