@@ -19,22 +19,27 @@ from carlytics.storage import work_path
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Physical lines of the exported clean CSV part files."""
     return read_table(spark, data_dir, "export_lines")
 
 
 def drop_header_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines without the header line of each part file."""
     return lines_ops.drop_header_lines(export_lines(spark, data_dir))
 
 
 def parse_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each non-header export line split into its positional fields, with the field count."""
     return lines_ops.parse_csv_lines(drop_header_lines(spark, data_dir))
 
 
 def reject_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed export lines with all seven fields and a numeric price and days, typed by position."""
     return lines_ops.keep_measurable(parse_csv_lines(spark, data_dir))
 
 
 def export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every non-header export line the line report rejects, with the reason."""
     parsed = lines_ops.parse_csv_lines(drop_header_lines(spark, data_dir), keep=("line_id", "file_name", "line_no"))
     return lines_ops.rejected_lines(parsed)
 
@@ -48,6 +53,7 @@ def band_report_from_lines(lines: DataFrame) -> DataFrame:
 
 
 def city_year_band_report_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city/year/band report computed from the physical export lines."""
     return band_report_from_lines(export_lines(spark, data_dir).select("value"))
 
 

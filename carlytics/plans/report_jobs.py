@@ -37,34 +37,42 @@ def write_summary(summary_df: DataFrame, path: str) -> None:
 
 
 def model_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows per make and model, rows without a price included."""
     return summary.group_count(clean_listings(spark, data_dir))
 
 
 def model_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest and highest clean price per make and model; NULL when a group has none."""
     return summary.group_price_range(clean_listings(spark, data_dir))
 
 
 def model_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact mean clean price per make and model, rounded half-up to cents."""
     return summary.group_mean_price(clean_listings(spark, data_dir))
 
 
 def model_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct model years per make and model, ascending; empty when none."""
     return summary.group_years(clean_listings(spark, data_dir))
 
 
 def summary_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten rows of the make/model summary in make and model order."""
     return summary.summary_head(summary.make_model_summary(clean_listings(spark, data_dir)))
 
 
 def segment_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, total and mean days on market per city, year and price band."""
     return segments.segment_days(clean_listings(spark, data_dir))
 
 
 def segment_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every description word per city, year and price band."""
     return segments.segment_term_counts(clean_listings(spark, data_dir))
 
 
 def segment_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most frequent description words per city, year and band, ranked."""
     return segments.segment_top_words(clean_listings(spark, data_dir))
 
 
@@ -74,22 +82,27 @@ def city_year_band_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten rows of the city/year/band report, ordered by its keys with NULLs first."""
     return segments.report_preview(city_year_band_report(spark, data_dir))
 
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 10% Bernoulli sample of the clean listings with seed 42."""
     return sampling.sample_rows(clean_listings(spark, data_dir), 0.1, 42)
 
 
 def keyed_sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible 10% sample of the clean listings chosen by an MD5 hash of seed and listing id."""
     return sampling.keyed_sample_rows(clean_listings(spark, data_dir), 0.1, 42)
 
 
 def sampled_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The make/model summary on 10%, 30% and 50% Bernoulli samples, tagged by fraction."""
     return sampling.sampled_summaries(clean_listings(spark, data_dir))
 
 
 def keyed_sampled_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The make/model summary on nested hash-chosen 10%, 30% and 50% samples, tagged by fraction."""
     return sampling.sampled_summaries(clean_listings(spark, data_dir), keyed=True)
 
 
@@ -117,26 +130,32 @@ def parquet_roundtrip(spark: SparkSession, data_dir: str, path: str | None = Non
 
 
 def approx_model_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile price per make and model."""
     return statistics.approx_model_price_quantiles(clean_listings(spark, data_dir))
 
 
 def approx_distinct_models_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows and an estimate of distinct (make, model) pairs per city."""
     return statistics.approx_distinct_models_by_city(clean_listings(spark, data_dir))
 
 
 def model_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares line of price against model year per make and model."""
     return statistics.model_price_trend(clean_listings(spark, data_dir))
 
 
 def listing_price_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a price model on the clean listings and score every one of them."""
     return estimator.listing_price_estimator(clean_listings(spark, data_dir))
 
 
 def vin_relisting_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles offered under more than one listing id, by shared VIN."""
     return vehicles.vin_relisting_groups(raw_listings(spark, data_dir))
 
 
 def listing_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest raw scrape of each listing, all columns unchanged."""
     return latest.listing_dedup_latest(raw_listings(spark, data_dir))
 
 
@@ -151,35 +170,43 @@ def make_model_summary_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dealer_inventory_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known dealer: clean listing count and price figures, with name and place."""
     clean = clean_listings(spark, data_dir, keep=("dealer_id",))
     return dimensions.dealer_inventory_summary(clean, read_table(spark, data_dir, "dealers"))
 
 
 def orphan_dealer_refs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dealer ids used by listings that name no known dealer, with usage counts."""
     return dimensions.orphan_dealer_refs(raw_listings(spark, data_dir), read_table(spark, data_dir, "dealers"))
 
 
 def make_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw make spelling matched to the make catalog, with its row count."""
     return dimensions.make_catalog_match(raw_listings(spark, data_dir), read_table(spark, data_dir, "make_catalog"))
 
 
 def catalog_make_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, models and price figures per canonical catalog make (one row for unmatched makes)."""
     return dimensions.catalog_make_summary(clean_listings(spark, data_dir), read_table(spark, data_dir, "make_catalog"))
 
 
 def price_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing event feed."""
     return read_table(spark, data_dir, "price_events")
 
 
 def deduplicated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event feed with each event once: its first delivered copy."""
     return events.dedup_events(price_events(spark, data_dir))
 
 
 def listing_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current status, asking price, last event time and event count per listing."""
     return events.listing_current_state(price_events(spark, data_dir))
 
 
 def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing: offered prices in event order and how often the price fell."""
     return events.listing_price_history(price_events(spark, data_dir))
 
 
