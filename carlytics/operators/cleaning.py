@@ -97,12 +97,21 @@ def _normalized(raw: DataFrame, keep=()) -> DataFrame:
     return normalize_nulls(cast_columns(projected), TEXT_COLUMNS)
 
 
-def clean_listings(raw: DataFrame, keep=(), terms=NOISE_TERMS) -> DataFrame:
+def clean_listings(raw: DataFrame, keep=(), terms=NOISE_TERMS, drop_sparse: bool = False) -> DataFrame:
     """Typed, validated listings: one row per kept raw row, repeats kept.
 
     `keep` carries extra raw columns (such as `scraped_at` or `dealer_id`)
-    through unchanged after the report columns.
+    through unchanged after the report columns. With `drop_sparse`, kept
+    columns that are NULL in more than 70% of the validated rows are removed
+    (measured before placeholders become NULL, as the cleaning order has it);
+    the report columns are always protected.
     """
+    if drop_sparse and keep:
+        from carlytics.operators.profiling import drop_sparse_columns
+
+        validated = cast_columns(project_listings(raw, keep))
+        survivors = drop_sparse_columns(validated, protect=("listing_id", *REPORT_COLUMNS)).columns
+        keep = tuple(c for c in keep if c in survivors)
     df = _normalized(raw, keep)
     return df.where(drop_reason(F.col("make_name"), F.col("model_name"), terms).isNull())
 

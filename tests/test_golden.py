@@ -52,3 +52,11 @@ def test_report_survives_repartitioning(spark):
     a = sorted(map(tuple, segments.city_year_band_report(clean).collect()), key=str)
     b = sorted(map(tuple, segments.city_year_band_report(clean.repartition(5)).collect()), key=str)
     assert a == b
+
+
+def test_cleaning_drops_sparse_kept_columns(spark):
+    raw = raw_frame(spark, GOLDEN)
+    # trim_name is NULL in every made-up row; scraped_at never is.
+    clean = cleaning.clean_listings(raw, keep=("trim_name", "scraped_at"), drop_sparse=True)
+    assert clean.columns[-1] == "scraped_at" and "trim_name" not in clean.columns
+    assert clean.count() == 8
