@@ -116,10 +116,13 @@ def summary_catalog_table(spark: SparkSession, data_dir: str, table: str = "cars
     """Store the clean listings as catalog table `cars`, then run the summary SQL on it.
 
     The table's files are placed under the shared checkpoint folder, so the
-    statement reads a stored table rather than the cleaning plan.
+    statement reads a stored table rather than the cleaning plan. The table is
+    named with its catalog and database, so a temporary view of the same name
+    cannot shadow it.
     """
-    summary.save_as_table(clean_listings(spark, data_dir), table, work_path(spark, f"table-{table}"))
-    return summary.summary_sql(spark, table)
+    name = f"spark_catalog.{spark.catalog.currentDatabase()}.{table}"
+    summary.save_as_table(clean_listings(spark, data_dir), name, work_path(spark, f"table-{table}"))
+    return summary.summary_sql(spark, name)
 
 
 def parquet_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

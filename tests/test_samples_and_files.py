@@ -82,3 +82,13 @@ def test_parquet_write_replaces(spark, sf_small, scratch):
     second = report_jobs.parquet_roundtrip(spark, sf_small, path)
     assert second.count() == first
     assert dict(second.dtypes)["years"] == "array<int>"
+
+
+def test_catalog_table_is_not_shadowed_by_a_view(spark, data_root, sf_small):
+    import os
+
+    small = os.path.join(data_root, "sf0.001")
+    view_rows = report_jobs.summary_sql_view(spark, small).count()
+    table_rows = report_jobs.summary_catalog_table(spark, sf_small).count()
+    assert table_rows == report_jobs.make_model_summary(spark, sf_small).count() != view_rows
+    assert report_jobs.summary_sql_view(spark, small).count() == view_rows
