@@ -136,9 +136,14 @@ def round_tenths_half_even(x: Column | str) -> Column:
     return scaled / 10.0
 
 
+# Means of prices below this bound are computed exactly; a group holding a
+# larger price falls back to a double mean (still rounded half-up to cents).
+EXACT_PRICE_LIMIT = 1e15
+
+
 def exact_price(c: Column | str) -> Column:
-    """A price as an exact decimal (six places) for sums and means."""
-    return _col(c).cast("decimal(26,6)")
+    """A price as an exact decimal (six places) for sums and means; NULL if it does not fit."""
+    return _col(c).try_cast("decimal(26,6)")
 
 
 def mean_half_up_cents(total: str, n: str) -> Column:
@@ -156,6 +161,52 @@ def mean_half_up_cents(total: str, n: str) -> Column:
     return F.when(F.col(n) > 0, F.expr(f"cast({q} * 100 + {cents} as double) / 100D"))
 
 
+def price_mean_parts(price: str = "price") -> list[Column]:
+    """Aggregates whose results combine into the mean price (see `price_mean`).
+
+    They merge across partial results by summing (and taking the maximum of
+    the largest price), so they also serve as streaming state.
+    """
+    exact = exact_price(price)
+    return [
+        F.try_sum(exact).alias("_price_sum"),
+        F.count(exact).alias("_price_exact_n"),
+        F.count(price).alias("_price_n"),
+        F.sum(price).alias("_price_dsum"),
+        F.max(price).alias("_price_max"),
+    ]
+
+
+def merge_price_mean_parts() -> list[Column]:
+    """Combine rows of `price_mean_parts` into one."""
+    return [
+        F.try_sum("_price_sum").alias("_price_sum"),
+        F.sum("_price_exact_n").alias("_price_exact_n"),
+        F.sum("_price_n").alias("_price_n"),
+        F.sum("_price_dsum").alias("_price_dsum"),
+        F.max("_price_max").alias("_price_max"),
+    ]
+
+
+PRICE_MEAN_PARTS = ("_price_sum", "_price_exact_n", "_price_n", "_price_dsum", "_price_max")
+
+
+def price_mean() -> Column:
+    """Mean price rounded half-up to cents from the `price_mean_parts` columns.
+
+    Exact when every price fits the exact decimal and stays below
+    `EXACT_PRICE_LIMIT`; otherwise the double mean is rounded. NULL when the
+    group has no price.
+    """
+    exact_ok = (
+        (F.col("_price_exact_n") == F.col("_price_n"))
+        & (F.col("_price_max") < F.lit(EXACT_PRICE_LIMIT))
+        & F.col("_price_sum").isNotNull()
+    )
+    fallback = F.round(F.col("_price_dsum") / F.col("_price_n"), 2)
+    return F.when(F.col("_price_n") > 0, F.when(exact_ok, mean_half_up_cents("_price_sum", "_price_n")).otherwise(fallback))
+
+
 def keyed_sample_hash(key: Column | str, seed: int = 42) -> Column:
     """First 32 bits of MD5('<seed>:<key>') as an unsigned number."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), _col(key).cast("string")))

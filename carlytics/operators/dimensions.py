@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carlytics.functions.columns import exact_price, fold_case, mean_half_up_cents, strip_space
+from carlytics.functions.columns import fold_case, merge_price_mean_parts, price_mean, price_mean_parts, strip_space
 
 # Dimension tables at most this many rows are broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -64,8 +64,7 @@ def catalog_make_summary(clean: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.min("price").alias("lo"),
         F.max("price").alias("hi"),
-        F.sum(exact_price("price")).alias("s"),
-        F.count("price").alias("k"),
+        *price_mean_parts("price"),
     )
     names = broadcast_if_small(catalog_names(catalog))
     mapped = per_model.join(names, match_key("make_name") == names["match_key"], "left")
@@ -74,8 +73,7 @@ def catalog_make_summary(clean: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count_distinct("model_name").alias("models"),
         F.min("lo").alias("min_price"),
         F.max("hi").alias("max_price"),
-        F.sum("s").alias("_price_sum"),
-        F.sum("k").alias("_price_n"),
+        *merge_price_mean_parts(),
     )
     return agg.select(
         "make_id",
@@ -84,7 +82,7 @@ def catalog_make_summary(clean: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("models").cast("bigint").alias("models"),
         "min_price",
         "max_price",
-        mean_half_up_cents("_price_sum", "_price_n").alias("avg_price"),
+        price_mean().alias("avg_price"),
     )
 
 
@@ -101,8 +99,7 @@ def dealer_inventory_summary(clean: DataFrame, dealers: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("total_cars"),
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
-            F.sum(exact_price("price")).alias("_price_sum"),
-            F.count("price").alias("_price_n"),
+            *price_mean_parts("price"),
         )
     )
     dims = dealers.select("dealer_id", "dealer_name", "city", "state")
@@ -115,7 +112,7 @@ def dealer_inventory_summary(clean: DataFrame, dealers: DataFrame) -> DataFrame:
         "total_cars",
         "min_price",
         "max_price",
-        mean_half_up_cents("_price_sum", "_price_n").alias("avg_price"),
+        price_mean().alias("avg_price"),
     )
 
 

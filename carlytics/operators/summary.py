@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carlytics.functions.columns import exact_price, mean_half_up_cents
+from carlytics.functions.columns import PRICE_MEAN_PARTS, price_mean, price_mean_parts
 
 MODEL_KEYS = ("make_name", "model_name")
 
@@ -28,18 +28,11 @@ SUMMARY_COLUMNS = (
 
 
 def _price_aggs(price: str = "price"):
-    return [
-        F.min(price).alias("min_price"),
-        F.max(price).alias("max_price"),
-        F.sum(exact_price(price)).alias("_price_sum"),
-        F.count(price).alias("_price_n"),
-    ]
+    return [F.min(price).alias("min_price"), F.max(price).alias("max_price"), *price_mean_parts(price)]
 
 
 def _finish_mean(df: DataFrame) -> DataFrame:
-    return df.withColumn("avg_price", mean_half_up_cents("_price_sum", "_price_n")).drop(
-        "_price_sum", "_price_n"
-    )
+    return df.withColumn("avg_price", price_mean()).drop(*PRICE_MEAN_PARTS)
 
 
 def group_count(clean: DataFrame, keys=MODEL_KEYS) -> DataFrame:
@@ -54,7 +47,7 @@ def group_price_range(clean: DataFrame, keys=MODEL_KEYS, price: str = "price") -
 
 def group_mean_price(clean: DataFrame, keys=MODEL_KEYS, price: str = "price") -> DataFrame:
     """Exact mean of the non-NULL prices, rounded half-up to cents."""
-    agg = clean.groupBy(*keys).agg(F.sum(exact_price(price)).alias("_price_sum"), F.count(price).alias("_price_n"))
+    agg = clean.groupBy(*keys).agg(*price_mean_parts(price))
     return _finish_mean(agg).select(*keys, "avg_price")
 
 
@@ -85,24 +78,29 @@ def summary_head(summary: DataFrame, n: int = 10) -> DataFrame:
 
 # The summary as one SQL statement over a relation named `cars`. The mean is
 # summed as an exact decimal and rounded half-up from whole and remainder
-# parts, as `mean_half_up_cents` does.
+# parts, as `price_mean` does, with the same double fallback for prices too
+# large for the exact path.
 SUMMARY_SQL = """
 SELECT make_name, model_name, total_cars, min_price, max_price,
-       CASE WHEN price_n > 0 THEN
-         CAST(q * 100 + ((price_sum - CAST(q AS DECIMAL(30,0)) * CAST(price_n AS DECIMAL(30,0))) * 200 + price_n)
-              div (price_n * 2) AS DOUBLE) / 100D
+       CASE WHEN price_n = 0 THEN NULL
+            WHEN exact_n = price_n AND max_price < 1e15 AND price_sum IS NOT NULL THEN
+              CAST(q * 100 + ((price_sum - CAST(q AS DECIMAL(30,0)) * CAST(price_n AS DECIMAL(30,0))) * 200 + price_n)
+                   div (price_n * 2) AS DOUBLE) / 100D
+            ELSE ROUND(price_dsum / price_n, 2)
        END AS avg_price,
        years
 FROM (
-  SELECT make_name, model_name, total_cars, min_price, max_price, price_sum, price_n,
-         price_sum div price_n AS q, years
+  SELECT *, CASE WHEN exact_n = price_n AND max_price < 1e15 AND price_sum IS NOT NULL
+                 THEN price_sum div price_n END AS q
   FROM (
     SELECT make_name, model_name,
            COUNT(*) AS total_cars,
            MIN(price) AS min_price,
            MAX(price) AS max_price,
-           SUM(CAST(price AS DECIMAL(26,6))) AS price_sum,
+           TRY_SUM(TRY_CAST(price AS DECIMAL(26,6))) AS price_sum,
+           COUNT(TRY_CAST(price AS DECIMAL(26,6))) AS exact_n,
            COUNT(price) AS price_n,
+           SUM(price) AS price_dsum,
            SORT_ARRAY(COLLECT_SET(year)) AS years
     FROM {table}
     GROUP BY make_name, model_name

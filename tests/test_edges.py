@@ -51,3 +51,18 @@ def test_sparse_profile_is_one_aggregate(spark, sf_small):
     df = cleaning_jobs.sparse_columns(spark, sf_small)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1
+
+
+def test_huge_prices_never_fail(spark):
+    # Made-up rows: a valid but absurd 27-digit price next to ordinary ones.
+    rows = [
+        (1, "A", "B", "10", "2020", "X", "5", "a"),
+        (2, "A", "B", "100000000000000000000000000", "2020", "X", "5", "b"),
+        (3, "A", "C", "1.13", "2021", "X", "5", "c"),
+        (4, "A", "C", "1.14", "2021", "X", "5", "d"),
+    ]
+    clean = cleaning.clean_listings(raw_frame(spark, rows))
+    got = {r.model_name: r.avg_price for r in summary.make_model_summary(clean).collect()}
+    assert got == {"B": 5e25, "C": 1.14}
+    summary.register_view(clean, "huge_cars")
+    assert {r.model_name: r.avg_price for r in summary.summary_sql(spark, "huge_cars").collect()} == got
