@@ -34,7 +34,7 @@ def price_bands(clean: DataFrame, price: str = "price") -> DataFrame:
 
 def tokenize(clean: DataFrame, text: str = "description") -> DataFrame:
     """The counted description words of each listing, in order of appearance."""
-    return clean.select("listing_id", words(text).alias("words"))
+    return spread(clean.select("listing_id", text)).select("listing_id", words(text).alias("words"))
 
 
 def measurable(clean: DataFrame) -> DataFrame:

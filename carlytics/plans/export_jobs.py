@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carlytics.operators import segments
+from carlytics.operators.parallelism import spread
 from carlytics.plans.cleaning_jobs import clean_listings
 from carlytics.sources import export_lines as lines_ops
 from carlytics.sources.csv_files import read_csv, read_string_csv, write_csv
@@ -46,9 +47,8 @@ def export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def band_report_from_lines(lines: DataFrame) -> DataFrame:
     """The city/year/band report from physical export lines (a `value` column)."""
-    rows = lines_ops.keep_measurable(
-        lines_ops.parse_csv_lines(lines_ops.drop_header_lines(lines), keep=()), keep=()
-    )
+    parsed = lines_ops.parse_csv_lines(spread(lines_ops.drop_header_lines(lines)), keep=())
+    rows = lines_ops.keep_measurable(parsed, keep=())
     return segments.city_year_band_report(rows)
 
 
