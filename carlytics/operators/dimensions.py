@@ -126,3 +126,24 @@ def orphan_dealer_refs(raw: DataFrame, dealers: DataFrame) -> DataFrame:
     return used.join(dealers.select("dealer_id"), "dealer_id", "left_anti").select(
         "dealer_id", "rows", F.col("listings").cast("bigint").alias("listings")
     )
+
+
+def dealer_rating_price(clean: DataFrame, dealers: DataFrame) -> DataFrame:
+    """Per whole-star dealer rating (NULL for unrated dealers): dealers, listings, mean price.
+
+    `clean` must carry `dealer_id`; only listings of known dealers count.
+    Listings are reduced per dealer before the join, then combined per band.
+    """
+    per_dealer = (
+        clean.where(F.col("dealer_id").isNotNull())
+        .groupBy("dealer_id")
+        .agg(F.count(F.lit(1)).alias("n"), *price_mean_parts("price"))
+    )
+    bands = dealers.select("dealer_id", F.floor("rating").cast("int").alias("rating_band"))
+    joined = per_dealer.join(bands, "dealer_id")
+    agg = joined.groupBy("rating_band").agg(
+        F.count(F.lit(1)).alias("dealers"),
+        F.sum("n").cast("bigint").alias("total_cars"),
+        *merge_price_mean_parts(),
+    )
+    return agg.select("rating_band", "dealers", "total_cars", price_mean().alias("avg_price"))

@@ -426,6 +426,26 @@ SELECT make_id, catalog_make, COUNT(*) AS total_cars, COUNT(DISTINCT model_name)
 FROM m GROUP BY make_id, catalog_make"""
 )
 
+DEALER_RATING_PRICE_SQL = _with_clean(
+    f"""SELECT CAST(floor(d.rating) AS INTEGER) AS rating_band, COUNT(DISTINCT c.dealer_id) AS dealers,
+  COUNT(*) AS total_cars, {_mean_cents('SUM(CAST(c.price AS DECIMAL(26,6)))', 'COUNT(c.price)')} AS avg_price
+FROM clean c JOIN dealers d ON d.dealer_id = c.dealer_id
+GROUP BY 1"""
+)
+
+STALE_LISTINGS_SQL = f"""WITH {_DEDUP_EVENTS}, {_TYPED_EVENTS},
+last AS (SELECT listing_id, arg_max(kind, (event_time, event_id)) AS kind, MAX(event_time) AS last_event_time
+         FROM typed GROUP BY 1),
+offer AS (SELECT listing_id, arg_max(price, (event_time, event_id)) AS current_price FROM typed
+          WHERE kind IN ('price_change', 'relisted') AND price IS NOT NULL GROUP BY 1),
+seen AS (SELECT listing_id, MAX(scraped_at) AS last_scraped FROM car_listings GROUP BY 1),
+newest AS (SELECT MAX(scraped_at) AS t FROM car_listings)
+SELECT last.listing_id, offer.current_price, last.last_event_time, seen.last_scraped,
+  (epoch_us(newest.t) - epoch_us(seen.last_scraped)) / 86400000000.0 AS days_since_scrape
+FROM last LEFT JOIN offer USING (listing_id) JOIN seen USING (listing_id), newest
+WHERE last.kind IN ('price_change', 'relisted')
+  AND (epoch_us(newest.t) - epoch_us(seen.last_scraped)) / 86400000000.0 >= 30"""
+
 ROWS_EQUAL_CLEAN = {
     "summary_sql_view": MAKE_MODEL_SUMMARY_SQL,
     "summary_catalog_table": MAKE_MODEL_SUMMARY_SQL,
@@ -482,6 +502,8 @@ QUERIES = {
     "drop_sparse_columns": DROP_SPARSE_COLUMNS_SQL,
     "make_catalog_match": MAKE_CATALOG_MATCH_SQL,
     "catalog_make_summary": CATALOG_MAKE_SUMMARY_SQL,
+    "dealer_rating_price": DEALER_RATING_PRICE_SQL,
+    "stale_listings": STALE_LISTINGS_SQL,
     "csv_multiline_scan": CSV_MULTILINE_SCAN_SQL,
     "csv_roundtrip": CSV_ROUNDTRIP_SQL,
     "text_glob_scan": TEXT_GLOB_SCAN_SQL,

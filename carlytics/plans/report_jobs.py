@@ -252,3 +252,28 @@ def price_drop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("drops").alias("price_cuts"),
         F.avg(F.when((F.size("prices") >= 2) & (first > 0), (first - last) / first)).alias("drop_share"),
     )
+
+
+def dealer_rating_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per whole-star dealer rating: dealers with listings, their clean listings and mean price."""
+    clean = clean_listings(spark, data_dir, keep=("dealer_id",))
+    return dimensions.dealer_rating_price(clean, read_table(spark, data_dir, "dealers"))
+
+
+def stale_listings(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Listings the event feed still shows active whose latest scrape is `days` or more old.
+
+    Age is measured against the newest scrape in the table, a single value
+    computed first, so the result does not depend on the wall clock.
+    """
+    raw = raw_listings(spark, data_dir)
+    newest = raw.agg(F.max("scraped_at")).first()[0]
+    last_seen = raw.groupBy("listing_id").agg(F.max("scraped_at").alias("last_scraped"))
+    state = events.listing_current_state(price_events(spark, data_dir)).where(F.col("status") == "active")
+    age = F.timestamp_diff("MICROSECOND", F.col("last_scraped"), F.lit(newest).cast("timestamp_ntz"))
+    joined = state.join(last_seen, "listing_id").withColumn(
+        "days_since_scrape", (age / F.lit(86_400_000_000.0))
+    )
+    return joined.where(F.col("days_since_scrape") >= days).select(
+        "listing_id", "current_price", "last_event_time", "last_scraped", "days_since_scrape"
+    )

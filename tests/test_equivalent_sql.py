@@ -49,6 +49,11 @@ JOBS = {
     "listing_price_history": report_jobs.listing_price_history,
     "sold_time_to_sale": report_jobs.sold_time_to_sale,
     "drop_header_lines": export_jobs.drop_header_lines,
+    "dealer_rating_price": report_jobs.dealer_rating_price,
+    "stale_listings": report_jobs.stale_listings,
+    "drop_sparse_columns": cleaning_jobs.sparse_columns,
+    "make_catalog_match": report_jobs.make_catalog_match,
+    "catalog_make_summary": report_jobs.catalog_make_summary,
     "csv_roundtrip": export_jobs.csv_roundtrip,
 }
 
