@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """`df`, round-robin repartitioned when it has fewer than `min_partitions` partitions."""
+    """`df`, round-robin repartitioned when it has fewer than `min_partitions` partitions.
+
+    Meant for scan-side frames (a table read, projected and filtered): their
+    partition count is known from planning alone, without running anything.
+    """
     if df.isStreaming:
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
