@@ -26,7 +26,7 @@ def stream_export_band_report(
     rows = lines_ops.keep_measurable(parsed, keep=()).withColumn("price_range", price_band("price"))
     return (
         band_state(band_contributions(rows))
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .foreachBatch(publish_band_report(output_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)

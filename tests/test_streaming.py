@@ -61,7 +61,7 @@ def test_stream_band_report_equals_batch(spark, scratch):
     out, ck = scratch + "/out", scratch + "/ck"
     _run_twice(spark, scratch, lambda src: listings.stream_band_report(spark, src, out, ck))
     expected = segments.city_year_band_report(cleaning.clean_listings(_all_rows(spark)))
-    assert_same_rows(rows_of(spark.read.parquet(out)), rows_of(expected))
+    assert_same_rows(rows_of(listings.read_band_report(spark, out)), rows_of(expected))
 
 
 def test_stream_daily_counts_equal_batch(spark, scratch):
@@ -140,7 +140,10 @@ def test_export_file_stream_reads_each_file_once(spark, scratch):
     for i, lines in enumerate(files):
         spark.createDataFrame([(v,) for v in lines], "value string").coalesce(1).write.mode("append").text(src)
         listings.finish(export_files.stream_export_band_report(spark, src, out, ck))
-    got = {(r.city, r.year, r.price_range): (r.total_cars, r.avg_days, list(r.top_words)) for r in spark.read.parquet(out).collect()}
+    got = {
+        (r.city, r.year, r.price_range): (r.total_cars, r.avg_days, list(r.top_words))
+        for r in listings.read_band_report(spark, out).collect()
+    }
     assert got == {
         ("Austin", 2018, "low"): (1, 10.0, ["clean", "car", "title"]),
         ("Austin", 2018, "medium"): (1, 20.0, ["heated", "seats"]),
