@@ -62,7 +62,9 @@ def replace_buckets(df: DataFrame, path: str) -> None:
     write never reads the files it replaces.
     """
     shared_root(df.sparkSession)
-    stable = df.checkpoint(eager=True)
+    # One task per bucket writes one file per bucket, instead of every task
+    # writing a small file into every bucket it holds rows for.
+    stable = df.repartition(F.col(BUCKET)).checkpoint(eager=True)
     (
         stable.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
