@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carlytics.operators import dimensions, estimator, events, latest, sampling, segments, statistics, summary, vehicles
+from carlytics.operators import cities, dimensions, estimator, events, latest, sampling, segments, statistics, summary, vehicles
 from carlytics.operators.upserts import current_listings
 from carlytics.plans.cleaning_jobs import clean_listings, raw_listings
 from carlytics.sources.parquet_files import write_parquet
@@ -277,3 +277,8 @@ def stale_listings(spark: SparkSession, data_dir: str, days: int = 30) -> DataFr
     return joined.where(F.col("days_since_scrape") >= days).select(
         "listing_id", "current_price", "last_event_time", "last_scraped", "days_since_scrape"
     )
+
+
+def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City spellings that differ only by case, outer space or Unicode form, with row counts."""
+    return cities.city_spelling_variants(raw_listings(spark, data_dir))

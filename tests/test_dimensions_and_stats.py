@@ -135,3 +135,22 @@ def test_price_drop_summary_against_history(spark, sf_small):
             assert math.isclose(r.drop_share, sum(shares) / len(shares), rel_tol=1e-9, abs_tol=1e-12)
         else:
             assert r.drop_share is None
+
+
+def test_city_spelling_variants_against_python(spark, sf_small):
+    import unicodedata
+
+    counts = defaultdict(int)
+    for r in read_table(spark, sf_small, "car_listings").select("city").collect():
+        if r.city is not None:
+            counts[r.city] += 1
+    keys = defaultdict(list)
+    for city in counts:
+        keys[unicodedata.normalize("NFC", city).strip().upper().lower()].append(city)
+    expected = {
+        k: (sorted(v, key=lambda t: t.encode("utf-8")), len(v), sum(counts[c] for c in v))
+        for k, v in keys.items()
+        if len(v) >= 2
+    }
+    got = {r.city_key: (list(r.variants), r.variant_count, r.rows) for r in report_jobs.city_spelling_variants(spark, sf_small).collect()}
+    assert got == expected and got
