@@ -21,3 +21,13 @@ def test_app_cleans_multiline_csv_and_replaces_output(spark, scratch):
     assert sorted(clean) == [1, 2, 3, 4, 5, 6, 7, 8, 13]
     assert clean[13].description == 'line one\nline "two", with comma'
     assert clean[7].city is None and clean[8].daysonmarket is None
+
+
+def test_run_job_writes_a_named_report(spark, sf_small, scratch):
+    from carlytics.plans import report_jobs, run_job
+
+    assert run_job.find_job("no_such_job") is None
+    assert run_job.main(["make_model_summary", sf_small, scratch + "/summary"]) == 0
+    assert spark.read.parquet(scratch + "/summary").count() == report_jobs.make_model_summary(spark, sf_small).count()
+    assert run_job.main(["segment_days", sf_small, scratch + "/days", "--csv"]) == 0
+    assert spark.read.option("header", True).csv(scratch + "/days").count() == report_jobs.segment_days(spark, sf_small).count()
