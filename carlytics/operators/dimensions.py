@@ -102,7 +102,7 @@ def dealer_inventory_summary(clean: DataFrame, dealers: DataFrame) -> DataFrame:
             *price_mean_parts("price"),
         )
     )
-    dims = dealers.select("dealer_id", "dealer_name", "city", "state")
+    dims = broadcast_if_small(dealers.select("dealer_id", "dealer_name", "city", "state"))
     joined = per_dealer.join(dims, "dealer_id")
     return joined.select(
         "dealer_id",
@@ -123,7 +123,8 @@ def orphan_dealer_refs(raw: DataFrame, dealers: DataFrame) -> DataFrame:
         .groupBy("dealer_id")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("listing_id").alias("listings"))
     )
-    return used.join(dealers.select("dealer_id"), "dealer_id", "left_anti").select(
+    known = broadcast_if_small(dealers.select("dealer_id"))
+    return used.join(known, "dealer_id", "left_anti").select(
         "dealer_id", "rows", F.col("listings").cast("bigint").alias("listings")
     )
 
@@ -139,7 +140,7 @@ def dealer_rating_price(clean: DataFrame, dealers: DataFrame) -> DataFrame:
         .groupBy("dealer_id")
         .agg(F.count(F.lit(1)).alias("n"), *price_mean_parts("price"))
     )
-    bands = dealers.select("dealer_id", F.floor("rating").cast("int").alias("rating_band"))
+    bands = broadcast_if_small(dealers.select("dealer_id", F.floor("rating").cast("int").alias("rating_band")))
     joined = per_dealer.join(bands, "dealer_id")
     agg = joined.groupBy("rating_band").agg(
         F.count(F.lit(1)).alias("dealers"),
