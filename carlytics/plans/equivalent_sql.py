@@ -446,6 +446,63 @@ FROM last LEFT JOIN offer USING (listing_id) JOIN seen USING (listing_id), newes
 WHERE last.kind IN ('price_change', 'relisted')
   AND (epoch_us(newest.t) - epoch_us(seen.last_scraped)) / 86400000000.0 >= 30"""
 
+# Export lines, each parsed alone. With a comma appended to every line, each
+# field is one match ending in a comma: a quoted field (closed by a quote that
+# is not followed by another quote, then any text up to the comma), a quoted
+# field left open to the line end, an unquoted field, or an empty one. The
+# comma is cut off each match afterwards.
+_FIELDS = r"""list_transform(regexp_extract_all(value || ',',
+  '"(?:[^"]|"")*"(?:[^",][^,]*)?,|"(?:[^"]|"")*,$|[^,"][^,]*,|,'), lambda m: left(m, length(m) - 1))"""
+
+_UNQUOTE = r"""CASE WHEN starts_with(f, '"') THEN
+    replace(regexp_extract(f, '^"((?:[^"]|"")*)', 1), '""', '"') || regexp_extract(f, '^"(?:[^"]|"")*"?(.*)$', 1)
+  ELSE f END"""
+
+_PARSED_LINES = f"""parsed AS (
+  SELECT line_id, file_name, line_no, CAST(len(fields) AS INTEGER) AS n_fields,
+    nullif(fields[1], '') AS make_name, nullif(fields[2], '') AS model_name, nullif(fields[3], '') AS price,
+    nullif(fields[4], '') AS year, nullif(fields[5], '') AS city, nullif(fields[6], '') AS daysonmarket,
+    nullif(fields[7], '') AS description
+  FROM (SELECT line_id, file_name, line_no,
+               list_transform(CASE WHEN value = '' THEN [''] ELSE {_FIELDS} END,
+                              lambda f: {_UNQUOTE}) AS fields
+        FROM export_lines
+        WHERE value <> 'make_name,model_name,price,year,city,daysonmarket,description') x
+)"""
+
+_LINE_NUMBERS = r"""typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(price, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+          AND isfinite(TRY_CAST(trim(price, E' \t\n\r\f\x0b') AS DOUBLE))
+         THEN TRY_CAST(trim(price, E' \t\n\r\f\x0b') AS DOUBLE) END AS price_value,
+    CASE WHEN regexp_full_match(daysonmarket, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+          AND isfinite(TRY_CAST(trim(daysonmarket, E' \t\n\r\f\x0b') AS DOUBLE))
+         THEN TRY_CAST(trim(daysonmarket, E' \t\n\r\f\x0b') AS DOUBLE) END AS days_value,
+    CASE WHEN regexp_full_match(year, '[0-9]+') THEN TRY_CAST(year AS INTEGER) END AS year_value
+  FROM parsed
+)"""
+
+PARSE_CSV_LINES_SQL = f"""WITH {_PARSED_LINES}
+SELECT line_id, n_fields, make_name, model_name, price, year, city, daysonmarket, description FROM parsed"""
+
+REJECT_MALFORMED_ROWS_SQL = f"""WITH {_PARSED_LINES}, {_LINE_NUMBERS}
+SELECT line_id, make_name, model_name, price_value AS price, year_value AS year, city,
+  days_value AS daysonmarket, description
+FROM typed WHERE n_fields >= 7 AND price_value IS NOT NULL AND days_value IS NOT NULL"""
+
+EXPORT_REJECTS_SQL = f"""WITH {_PARSED_LINES}, {_LINE_NUMBERS}
+SELECT line_id, file_name, line_no,
+  CASE WHEN n_fields < 7 THEN 'short' ELSE 'bad_number' END AS reason
+FROM typed WHERE n_fields < 7 OR price_value IS NULL OR days_value IS NULL"""
+
+CITY_YEAR_BAND_REPORT_FROM_EXPORT_SQL = f"""WITH {_PARSED_LINES}, {_LINE_NUMBERS},
+clean AS (
+  SELECT make_name, model_name, price_value AS price, year_value AS year, city,
+         days_value AS daysonmarket, description
+  FROM typed WHERE n_fields >= 7 AND price_value IS NOT NULL AND days_value IS NOT NULL
+)
+{_REPORT_BODY} SELECT * FROM report"""
+
 ROWS_EQUAL_CLEAN = {
     "summary_sql_view": MAKE_MODEL_SUMMARY_SQL,
     "summary_catalog_table": MAKE_MODEL_SUMMARY_SQL,
@@ -453,6 +510,7 @@ ROWS_EQUAL_CLEAN = {
     "listing_stream_summary": MAKE_MODEL_SUMMARY_SQL,
     "listing_stream_clean": CLEAN_LISTINGS_SQL,
     "city_band_stream_report": CITY_YEAR_BAND_REPORT_SQL,
+    "export_stream_band_report": CITY_YEAR_BAND_REPORT_FROM_EXPORT_SQL,
 }
 
 QUERIES = {
@@ -504,6 +562,10 @@ QUERIES = {
     "catalog_make_summary": CATALOG_MAKE_SUMMARY_SQL,
     "dealer_rating_price": DEALER_RATING_PRICE_SQL,
     "stale_listings": STALE_LISTINGS_SQL,
+    "parse_csv_lines": PARSE_CSV_LINES_SQL,
+    "reject_malformed_rows": REJECT_MALFORMED_ROWS_SQL,
+    "export_rejects": EXPORT_REJECTS_SQL,
+    "city_year_band_report_from_export": CITY_YEAR_BAND_REPORT_FROM_EXPORT_SQL,
     "csv_multiline_scan": CSV_MULTILINE_SCAN_SQL,
     "csv_roundtrip": CSV_ROUNDTRIP_SQL,
     "text_glob_scan": TEXT_GLOB_SCAN_SQL,
