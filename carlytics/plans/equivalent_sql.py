@@ -503,6 +503,13 @@ clean AS (
 )
 {_REPORT_BODY} SELECT * FROM report"""
 
+CITY_SPELLING_VARIANTS_SQL = r"""SELECT city_key, list_sort(list(city)) AS variants, COUNT(*) AS variant_count,
+  SUM(rows) AS rows
+FROM (SELECT city, COUNT(*) AS rows,
+             lower(upper(regexp_replace(nfc_normalize(city), '^\s+|\s+$', '', 'g'))) AS city_key
+      FROM car_listings WHERE city IS NOT NULL GROUP BY city) s
+GROUP BY city_key HAVING COUNT(*) >= 2"""
+
 ROWS_EQUAL_CLEAN = {
     "summary_sql_view": MAKE_MODEL_SUMMARY_SQL,
     "summary_catalog_table": MAKE_MODEL_SUMMARY_SQL,
@@ -563,6 +570,7 @@ QUERIES = {
     "dealer_rating_price": DEALER_RATING_PRICE_SQL,
     "stale_listings": STALE_LISTINGS_SQL,
     "parse_csv_lines": PARSE_CSV_LINES_SQL,
+    "city_spelling_variants": CITY_SPELLING_VARIANTS_SQL,
     "reject_malformed_rows": REJECT_MALFORMED_ROWS_SQL,
     "export_rejects": EXPORT_REJECTS_SQL,
     "city_year_band_report_from_export": CITY_YEAR_BAND_REPORT_FROM_EXPORT_SQL,
