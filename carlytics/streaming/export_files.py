@@ -21,6 +21,10 @@ from carlytics.streaming.listings import publish_band_report
 def stream_export_band_report(
     spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str, files_per_batch: int = 100
 ) -> StreamingQuery:
+    """Keep the line-based band report in `output_dir` current as part files land in `source_dir`.
+
+    Read the result with `carlytics.streaming.listings.read_band_report`.
+    """
     lines = spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", files_per_batch).text(source_dir)
     parsed = lines_ops.parse_csv_lines(lines_ops.drop_header_lines(lines), keep=())
     rows = lines_ops.keep_measurable(parsed, keep=()).withColumn("price_range", price_band("price"))
