@@ -15,11 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 from carlytics.functions.columns import price_band
 from carlytics.sources import export_lines as lines_ops
 from carlytics.operators.segments import band_contributions, band_state
-from carlytics.streaming.listings import publish_band_report
+from carlytics.streaming.listings import AVAILABLE_NOW, publish_band_report
 
 
 def stream_export_band_report(
-    spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str, files_per_batch: int = 100
+    spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str, files_per_batch: int = 100,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep the line-based band report in `output_dir` current as part files land in `source_dir`.
 
@@ -33,6 +34,6 @@ def stream_export_band_report(
         .writeStream.outputMode("update")
         .foreachBatch(publish_band_report(output_dir))
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from carlytics.operators import events as ev
 from carlytics.operators.upserts import merge_into
 from carlytics.sources.tables import PRICE_EVENT_SCHEMA
+from carlytics.streaming.listings import AVAILABLE_NOW
 
 EVENT_COLUMNS = ("event_id", "listing_id", "event_type", "new_price", "event_time", "received_at", "source")
 
@@ -115,6 +116,7 @@ def stream_price_events(
     checkpoint_dir: str,
     state_dir: str | None = None,
     files_per_batch: int = 100,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Pass each event on once to `events_dir`; optionally keep listing state current.
 
@@ -133,7 +135,7 @@ def stream_price_events(
         .writeStream.outputMode("append")
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 

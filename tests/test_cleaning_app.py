@@ -31,3 +31,12 @@ def test_run_job_writes_a_named_report(spark, sf_small, scratch):
     assert spark.read.parquet(scratch + "/summary").count() == report_jobs.make_model_summary(spark, sf_small).count()
     assert run_job.main(["segment_days", sf_small, scratch + "/days", "--csv"]) == 0
     assert spark.read.option("header", True).csv(scratch + "/days").count() == report_jobs.segment_days(spark, sf_small).count()
+
+
+def test_run_stream_processes_available_files(spark, scratch):
+    from carlytics.plans import run_stream
+
+    assert run_stream.find_stream("no_such_stream") is None
+    raw_frame(spark, GOLDEN).write.parquet(scratch + "/landing")
+    assert run_stream.main(["clean_listings", scratch + "/landing", scratch + "/out", scratch + "/ck"]) == 0
+    assert spark.read.parquet(scratch + "/out").count() == 8
