@@ -286,14 +286,30 @@ _LATEST_ORDER = (
     "daysonmarket ASC NULLS FIRST, description ASC NULLS FIRST"
 )
 
+
+def _then_least_row(columns) -> str:
+    """Remaining ties go to the least whole row, columns in table order, NULLs first."""
+    return ", " + ", ".join(f"{c} ASC NULLS FIRST" for c in columns)
+
+
+_RAW_REST = (
+    "vin", "make_name", "model_name", "trim_name", "body_type", "price", "year", "mileage", "city",
+    "dealer_id", "daysonmarket", "listed_date", "description", "scraped_at", "ingested_at",
+)
+_CLEAN_REST = (
+    "make_name", "model_name", "price", "year", "city", "daysonmarket", "description", "scraped_at", "ingested_at",
+)
+
 LISTING_DEDUP_LATEST_SQL = f"""SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY listing_id {_LATEST_ORDER}) AS rn FROM car_listings) x
+  SELECT *, row_number() OVER (PARTITION BY listing_id {_LATEST_ORDER}{_then_least_row(_RAW_REST)}) AS rn
+  FROM car_listings) x
 WHERE rn = 1"""
 
 CURRENT_LISTINGS_SQL = _with_clean(
     f"""SELECT listing_id, make_name, model_name, price, year, city, daysonmarket, description,
   scraped_at, ingested_at FROM (
-  SELECT *, row_number() OVER (PARTITION BY listing_id {_LATEST_ORDER}) AS rn FROM clean) x
+  SELECT *, row_number() OVER (PARTITION BY listing_id {_LATEST_ORDER}{_then_least_row(_CLEAN_REST)}) AS rn
+  FROM clean) x
 WHERE rn = 1"""
 )
 

@@ -18,11 +18,6 @@ JOBS = [
                      "band_report_from_lines", "price_events", "export_lines"}
 ]
 
-# Jobs whose latest-row choice is open when rows tie on every ordering column.
-OPEN_TIES = {"listing_dedup_latest", "make_model_summary_current", "current_clean_listings", "sold_time_to_sale",
-             "price_drop_summary"}
-
-
 @pytest.fixture(scope="module")
 def odd_dir(data_root):
     path = os.path.join(data_root, "odd")
@@ -36,5 +31,5 @@ def test_job_runs_on_odd_tables(spark, odd_dir, job):
     df = job(spark, odd_dir)
     rows = rows_of(df)
     sql = equivalent_sql.QUERIES.get(job.__name__)
-    if sql is not None and job.__name__ not in OPEN_TIES:
+    if sql is not None:
         assert_same_rows(rows, duckdb_rows(odd_dir, sql, df.columns))
