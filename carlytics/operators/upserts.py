@@ -55,18 +55,21 @@ def read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFram
         return None
 
 
-def replace_buckets(df: DataFrame, path: str) -> None:
+def replace_buckets(df: DataFrame, path: str, reads_target: bool = True) -> None:
     """Write a bucketed frame, replacing only the buckets it holds.
 
-    The rows are checkpointed to the shared checkpoint folder first, so the
-    write never reads the files it replaces.
+    When the rows are derived from the table at `path` itself
+    (`reads_target`), they are checkpointed to the shared checkpoint folder
+    first, so the write never reads the files it replaces.
     """
-    shared_root(df.sparkSession)
     # One task per bucket writes one file per bucket, instead of every task
     # writing a small file into every bucket it holds rows for.
-    stable = df.repartition(F.col(BUCKET)).checkpoint(eager=True)
+    rows = df.repartition(F.col(BUCKET))
+    if reads_target:
+        shared_root(df.sparkSession)
+        rows = rows.checkpoint(eager=True)
     (
-        stable.write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
