@@ -68,6 +68,13 @@ def clean_export_csv(spark: SparkSession, data_dir: str, path: str | None = None
     return read_string_csv(spark, path, REPORT_COLUMNS)
 
 
+def inspect_export(spark: SparkSession, path: str) -> DataFrame:
+    """Schema and row count of an exported CSV folder read back by header, as the export check prints them."""
+    from carlytics.operators.profiling import inspect_table
+
+    return inspect_table(read_string_csv(spark, path, REPORT_COLUMNS))
+
+
 def csv_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the clean listings as headed CSV and read them back with the clean types."""
     path = path or work_path(spark, "clean-csv")

@@ -92,3 +92,10 @@ def test_catalog_table_is_not_shadowed_by_a_view(spark, data_root, sf_small):
     table_rows = report_jobs.summary_catalog_table(spark, sf_small).count()
     assert table_rows == report_jobs.make_model_summary(spark, sf_small).count() != view_rows
     assert report_jobs.summary_sql_view(spark, small).count() == view_rows
+
+
+def test_inspect_export_reports_schema_and_rows(spark, sf_small, scratch):
+    back = export_jobs.clean_export_csv(spark, sf_small, scratch + "/export")
+    rows = export_jobs.inspect_export(spark, scratch + "/export").collect()
+    assert [r.column_name for r in rows] == list(back.columns)
+    assert {r.data_type for r in rows} == {"string"} and {r.rows for r in rows} == {back.count()}
