@@ -15,7 +15,7 @@ JOBS = [
     and callable(getattr(module, name))
     and getattr(getattr(module, name), "__module__", "") == module.__name__
     and name not in {"main", "raw_listings", "write_clean_table", "write_summary", "export_clean_csv",
-                     "band_report_from_lines", "price_events", "export_lines"}
+                     "band_report_from_lines", "price_events", "export_lines", "inspect_export"}
 ]
 
 @pytest.fixture(scope="module")
