@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carlytics.llm.contamination import contamination, is_contaminated
 from carlytics.llm.language_id import fit_languages, language
+from carlytics.llm.language_model import score_documents
 from carlytics.llm.line_dedup import drop_shared_lines
 from carlytics.llm.near_duplicates import near_duplicates
 from carlytics.llm.pieces import PieceCodec
@@ -103,3 +104,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near-duplicates of every document, and which one of each group is kept."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; a seventh of them is held out from learning."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = id_remainder(F.col("doc_id"), 7) == 2
+    scored = score_documents(docs, docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
