@@ -15,7 +15,6 @@ from functools import cached_property
 from itertools import chain
 from math import log
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -24,19 +23,59 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a space inside pieces
 UNKNOWN_PENALTY = 10.0
-REMEMBERED = 300_000  # chunks whose segmentation a worker keeps
+REMEMBERED = 200_000  # chunks whose segmentation a worker keeps
+
+
+class _State(dict):
+    """State of the automaton: the next state by character, and the pieces that end here.
+
+    `ending` holds the pieces along the output links, longest first. A character
+    that no longer piece continues is looked up in the state of the longest
+    shorter suffix, once; the answer is then kept.
+    """
+
+    __slots__ = ("ending", "shorter")
+
+    def __init__(self) -> None:
+        self.ending: list[tuple[int, float, int]] = []
+        self.shorter: _State | None = None
+
+    def __missing__(self, character: str) -> _State:
+        found = self if self.shorter is None else self.shorter[character]
+        self[character] = found
+        return found
+
+
+def build_automaton(pieces: dict[str, tuple[int, float]]) -> _State:
+    """Aho-Corasick automaton that finds every piece at every place."""
+    root = _State()
+    for piece, (number, score) in pieces.items():
+        state = root
+        for character in piece:
+            if character not in state:
+                state[character] = _State()
+            state = state[character]
+        state.ending.append((len(piece), score, number))
+    level = [(state, root) for state in root.values()]
+    while level:
+        for state, suffix in level:
+            state.shorter = suffix
+            state.ending.extend(suffix.ending)
+        below = [(after, state.shorter, c) for state, _ in level for c, after in state.items()]
+        level = [(after, suffix[c]) for after, suffix, c in below]
+    return root
 
 
 class _Segmentations(dict):
-    """Piece ids by chunk, computed when first asked for."""
+    """Piece ids by chunk, computed when first asked for; the first ones, so mostly frequent words, are kept."""
 
     def __init__(self, best_path: Callable[[str], tuple[int, ...]]):
         self.best_path = best_path
 
     def __missing__(self, chunk: str) -> tuple[int, ...]:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[chunk] = ids = self.best_path(chunk)
+        ids = self.best_path(chunk)
+        if len(self) < REMEMBERED:
+            self[chunk] = ids
         return ids
 
 
@@ -74,10 +113,7 @@ class Segmenter:
     def __init__(self, vocabulary: Vocabulary):
         self.bytes = vocabulary.bytes
         pieces = vocabulary.pieces
-        self.automaton = ahocorasick.Automaton()
-        for piece, (number, score) in pieces.items():
-            self.automaton.add_word(piece, (len(piece), score, number))
-        self.automaton.make_automaton()
+        self.automaton = build_automaton(pieces)
         self.single = {piece for piece in pieces if len(piece) == 1}
         self.unknown = min((score for _, score in pieces.values()), default=0.0) - UNKNOWN_PENALTY
         # No piece reaches over the start of a word, so words are segmented apart and remembered.
@@ -94,37 +130,29 @@ class Segmenter:
 
     def best_path(self, chunk: str) -> tuple[int, ...]:
         """Piece ids of the segmentation of `chunk` with the highest total score."""
-        best = [0.0] + [float("-inf")] * len(chunk)
-        back = [(0, -1)] * (len(chunk) + 1)
-        # Characters without a piece of their own can also be stepped over, as bytes.
-        gaps = [] if self.single.issuperset(chunk) else [i for i, c in enumerate(chunk) if c not in self.single]
-        gaps.reverse()
-        for end, (length, score, number) in self.automaton.iter(chunk):
-            while gaps and gaps[-1] <= end:
-                self._step_over(gaps.pop(), best, back)
-            start = end + 1 - length
-            score += best[start]
-            if score > best[end + 1]:
-                best[end + 1] = score
-                back[end + 1] = (start, number)
-        while gaps:
-            self._step_over(gaps.pop(), best, back)
+        state, best, back = self.automaton, [0.0], [(0, -1)]
+        for end, character in enumerate(chunk, 1):
+            state = state[character]
+            top, last = float("-inf"), (1, -1)
+            if character not in self.single:  # it can also be stepped over, as bytes
+                top = best[-1] + self.unknown
+            for length, score, number in state.ending:
+                score += best[end - length]
+                if score > top:
+                    top, last = score, (length, number)
+            best.append(top)
+            back.append(last)
         path, at = [], len(chunk)
         while at:
-            start, number = back[at]
+            length, number = back[at]
             if number >= 0:
                 path.append(number)
             else:
-                path.extend(self.bytes[b] for b in reversed(chunk[start].encode()))
-            at = start
+                path.extend(self.bytes[b] for b in reversed(chunk[at - 1].encode()))
+            at -= length
         path.reverse()
         return tuple(path)
 
-    def _step_over(self, at: int, best: list[float], back: list[tuple[int, int]]) -> None:
-        if best[at] + self.unknown > best[at + 1]:
-            best[at + 1] = best[at] + self.unknown
-            back[at + 1] = (at, -1)
-
     def encode(self, text: str) -> list[int]:
         if not text:
             return []
