@@ -22,7 +22,8 @@ from carlytics.llm.words import plain_words, utf8_texts
 UNDETERMINED = "und"
 PER_LANGUAGE = 200  # labelled documents the model is fitted on
 GROUP_WORDS = 1_000_000  # words whose probabilities are held at once
-REMEMBERED = 300_000  # words whose scores a task keeps between batches
+REMEMBERED = 200_000  # words whose scores a task keeps from one slice to the next
+SLICE = 2_500  # texts labelled at once
 
 
 def features(word: bytes) -> list[bytes]:
@@ -222,7 +223,9 @@ def language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     def labelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         labeller = _Labeller(shared.value)
         for batch in batches:
-            found = labeller.label(batch) if shared.value.languages else [(UNDETERMINED, 0.0)] * len(batch)
+            found = [(UNDETERMINED, 0.0)] * len(batch)
+            if shared.value.languages:
+                found = [f for start in range(0, len(batch), SLICE) for f in labeller.label(batch.slice(start, SLICE))]
             yield pa.StructArray.from_arrays(
                 [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], fields=list(kind)
             )

@@ -167,7 +167,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         .agg(F.min("doc_id").alias("first_id"), F.min("signature").alias("signature"))
     )
     index = classes.select("set_id", "signature").mapInArrow(_index_rows, "key bigint, node bigint")
-    shared = index.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    shared = index.groupBy("key").count().where("count > 1")
     members = index.join(shared, "key", "left_semi").checkpoint()
 
     compared = members.select("node").distinct()
@@ -181,7 +181,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     members = _with_pivots(members, _common_parts(sets), percent).checkpoint()
     to_pivot = members.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
     links = _confirmed(to_pivot, sets, percent).checkpoint()
-    roots = connected_components(links)
+    # Parts of a component are enough here: they only save comparisons.
+    roots = connected_components(links, passes=1)
     rest = _confirmed(_across_components(members, roots, sets, percent).join(to_pivot, ["a", "b"], "left_anti"), sets, percent)
     roots = connected_components(links.unionByName(rest))
 
