@@ -6,23 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(links: DataFrame, passes: int | None = None) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Component of every node named in `links` (columns `a`, `b` of bigint).
 
     Returns `node`, `root`: the smallest node reachable. Alternates the large
     and small star steps, which re-link each node's neighbours to the smallest
     one, until the links no longer change; long chains halve in every pass.
     Passes are cut off by `checkpoint()`. Links to itself, repeated links and
-    an empty table are fine; a link with a null end is left out. With `passes`,
-    that many passes are made and large components may still be in parts.
+    an empty table are fine; a link with a null end is left out.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    before, done = None, 0
-    while passes is None or done < passes:
+    before = None
+    while True:
         links = _small_star(_large_star(links)).checkpoint()
-        done += 1
-        after = _digest(links) if passes is None else None
-        if passes is None and after == before:
+        after = _digest(links)
+        if after == before:
             break
         before = after
     roots = links.select("b").distinct()
