@@ -1,23 +1 @@
 """Column expressions shared by the listing jobs."""
-
-from carlytics.functions.columns import (
-    BAND_HIGH,
-    BAND_LOW,
-    NOISE_TERMS,
-    SENTINELS,
-    exact_price,
-    finite_number,
-    fold_case,
-    in_keyed_sample,
-    is_noise_label,
-    is_numeric_label,
-    keyed_sample_hash,
-    mean_half_up_cents,
-    null_if_sentinel,
-    price_band,
-    round_tenths_half_even,
-    strip_space,
-    valid_decimal,
-    valid_year,
-    words,
-)

@@ -136,75 +136,44 @@ def round_tenths_half_even(x: Column | str) -> Column:
     return scaled / 10.0
 
 
-# Means of prices below this bound are computed exactly; a group holding a
-# larger price falls back to a double mean (still rounded half-up to cents).
-EXACT_PRICE_LIMIT = 1e15
-
-
-def exact_price(c: Column | str) -> Column:
-    """A price as an exact decimal (six places) for sums and means; NULL if it does not fit."""
-    return _col(c).try_cast("decimal(26,6)")
-
-
-def mean_half_up_cents(total: str, n: str) -> Column:
-    """Exact mean `total / n` rounded half-up to cents, as a double.
-
-    `total` names a decimal sum of `exact_price` values and `n` the count of
-    the values summed; NULL when `n` is 0. Plain decimal division would round
-    the quotient to six places first, which can move a mean that sits just
-    below a half cent onto it, so the quotient is split into its whole part
-    and a remainder that stay exact.
-    """
-    q = f"(`{total}` div `{n}`)"
-    r = f"(`{total}` - cast({q} as decimal(30,0)) * cast(`{n}` as decimal(30,0)))"
-    cents = f"(({r} * 200 + `{n}`) div (`{n}` * 2))"
-    return F.when(F.col(n) > 0, F.expr(f"cast({q} * 100 + {cents} as double) / 100D"))
+# Sums that give the exact mean of prices, as SQL over a double column {0}. Whole
+# and fractional parts are added apart, so neither loses digits.
+PRICE_SUMS = {
+    "_price_whole": "sum(cast(floor({0}) as decimal(20,0)))",
+    "_price_part": "sum(coalesce(try_cast({0} as decimal(38,18)) % 1, 0))",
+    "_price_n": "count({0})",
+    "_price_double": "sum({0})",
+}
+
+PRICE_MEAN_PARTS = tuple(PRICE_SUMS)
+
+# The mean in cents is an integer division, rounded half-up; what a fraction of a
+# cent adds to the dividend cannot change it. Means from 1e16 on, where doubles
+# have no cents, are taken from the double sum.
+PRICE_MEAN = """
+case when _price_n > 0 and _price_double / _price_n < 1e16 then
+  cast((_price_whole * 200 + floor(cast(_price_part as decimal(32,18)) * 200) + _price_n) div (_price_n * 2) as double) / 100D
+when _price_n > 0 then _price_double / _price_n end
+"""
 
 
 def price_mean_parts(price: str = "price") -> list[Column]:
     """Aggregates whose results combine into the mean price (see `price_mean`).
 
-    They merge across partial results by summing (and taking the maximum of
-    the largest price), so they also serve as streaming state.
+    They merge across partial results by summing, so they also serve as
+    streaming state.
     """
-    exact = exact_price(price)
-    return [
-        F.try_sum(exact).alias("_price_sum"),
-        F.count(exact).alias("_price_exact_n"),
-        F.count(price).alias("_price_n"),
-        F.sum(price).alias("_price_dsum"),
-        F.max(price).alias("_price_max"),
-    ]
+    return [F.expr(total.format(f"`{price}`")).alias(name) for name, total in PRICE_SUMS.items()]
 
 
 def merge_price_mean_parts() -> list[Column]:
     """Combine rows of `price_mean_parts` into one."""
-    return [
-        F.try_sum("_price_sum").alias("_price_sum"),
-        F.sum("_price_exact_n").alias("_price_exact_n"),
-        F.sum("_price_n").alias("_price_n"),
-        F.sum("_price_dsum").alias("_price_dsum"),
-        F.max("_price_max").alias("_price_max"),
-    ]
-
-
-PRICE_MEAN_PARTS = ("_price_sum", "_price_exact_n", "_price_n", "_price_dsum", "_price_max")
+    return [F.sum(name).alias(name) for name in PRICE_MEAN_PARTS]
 
 
 def price_mean() -> Column:
-    """Mean price rounded half-up to cents from the `price_mean_parts` columns.
-
-    Exact when every price fits the exact decimal and stays below
-    `EXACT_PRICE_LIMIT`; otherwise the double mean is rounded. NULL when the
-    group has no price.
-    """
-    exact_ok = (
-        (F.col("_price_exact_n") == F.col("_price_n"))
-        & (F.col("_price_max") < F.lit(EXACT_PRICE_LIMIT))
-        & F.col("_price_sum").isNotNull()
-    )
-    fallback = F.round(F.col("_price_dsum") / F.col("_price_n"), 2)
-    return F.when(F.col("_price_n") > 0, F.when(exact_ok, mean_half_up_cents("_price_sum", "_price_n")).otherwise(fallback))
+    """Exact mean price, rounded half-up to cents, from the `price_mean_parts` columns; NULL without a price."""
+    return F.expr(PRICE_MEAN)
 
 
 def keyed_sample_hash(key: Column | str, seed: int = 42) -> Column:
@@ -222,6 +191,7 @@ def strip_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"(?U)^\s+|\s+\z", "")
 
 
-def fold_case(c: Column | str) -> Column:
-    """Case-insensitive comparison key (full case mapping, as upper then lower)."""
-    return F.lower(F.upper(_col(c)))
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from one zone-less timestamp to another, whatever the session's time zone."""
+    seconds = (_col(end) - _col(start)).cast("interval second").cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("bigint")

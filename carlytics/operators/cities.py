@@ -10,30 +10,11 @@ in Arrow batches.
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-
-from carlytics.functions.columns import fold_case, strip_space
-
-# Ship the normalizing function to Python workers by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _nfc_texts(texts: pd.Series) -> pd.Series:
-    """Unicode NFC form of each text (NULL stays NULL)."""
-    import unicodedata
-
-    return texts.map(lambda t: None if t is None else unicodedata.normalize("NFC", t))
-
 
-def nfc(c):
-    """Column of NFC-normalized text, computed in Arrow batches."""
-    return pandas_udf(_nfc_texts, "string")(c)
+from carlytics.functions.columns import strip_space
+from carlytics.functions.unicode import fold_case, nfc
 
 
 def city_spelling_variants(raw: DataFrame) -> DataFrame:

@@ -1,26 +1,17 @@
 """Listings joined with their dimension tables: the make catalog and dealers.
 
 Fact rows are aggregated to the join key first (distinct raw spellings, per
-dealer figures), so each join sees one row per key on the fact side. A
-dimension side is broadcast only after its row count is checked against a
-bound; beyond it the join is left to Spark's shuffle join.
+dealer figures), so each join sees one row per key on the fact side. The
+join itself is left to Spark, which broadcasts a side by its measured size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carlytics.functions.columns import fold_case, merge_price_mean_parts, price_mean, price_mean_parts, strip_space
-
-# Dimension tables at most this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """`dim` with a broadcast hint when it has at most `max_rows` rows."""
-    small = dim.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(dim) if small else dim
+from carlytics.functions.columns import merge_price_mean_parts, price_mean, price_mean_parts, strip_space
+from carlytics.functions.unicode import fold_case
 
 
 def catalog_names(catalog: DataFrame) -> DataFrame:
@@ -36,21 +27,22 @@ def catalog_names(catalog: DataFrame) -> DataFrame:
         ),
     )
     return (
-        names.groupBy(fold_case("spelling").alias("match_key"))
+        names.withColumn("match_key", fold_case(F.col("spelling")))
+        .groupBy("match_key")
         .agg(F.min(F.struct("make_id", "catalog_make")).alias("_m"))
         .select("match_key", F.col("_m.make_id").alias("make_id"), F.col("_m.catalog_make").alias("catalog_make"))
     )
 
 
-def match_key(c: str = "make_name"):
+def match_key(c: str = "make_name") -> Column:
     return fold_case(strip_space(c))
 
 
 def make_catalog_match(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per distinct raw make spelling (NULL included): matched make and row count."""
     spellings = raw.groupBy(F.col("make_name").alias("raw_make")).agg(F.count(F.lit(1)).alias("rows"))
-    names = broadcast_if_small(catalog_names(catalog))
-    joined = spellings.join(names, match_key("raw_make") == names["match_key"], "left")
+    names = catalog_names(catalog)
+    joined = spellings.withColumn("match_key", match_key("raw_make")).join(names, "match_key", "left")
     return joined.select("raw_make", "make_id", "catalog_make", "rows")
 
 
@@ -66,8 +58,8 @@ def catalog_make_summary(clean: DataFrame, catalog: DataFrame) -> DataFrame:
         F.max("price").alias("hi"),
         *price_mean_parts("price"),
     )
-    names = broadcast_if_small(catalog_names(catalog))
-    mapped = per_model.join(names, match_key("make_name") == names["match_key"], "left")
+    names = catalog_names(catalog)
+    mapped = per_model.withColumn("match_key", match_key()).join(names, "match_key", "left")
     agg = mapped.groupBy("make_id", "catalog_make").agg(
         F.sum("n").alias("total_cars"),
         F.count_distinct("model_name").alias("models"),
@@ -102,7 +94,7 @@ def dealer_inventory_summary(clean: DataFrame, dealers: DataFrame) -> DataFrame:
             *price_mean_parts("price"),
         )
     )
-    dims = broadcast_if_small(dealers.select("dealer_id", "dealer_name", "city", "state"))
+    dims = dealers.select("dealer_id", "dealer_name", "city", "state")
     joined = per_dealer.join(dims, "dealer_id")
     return joined.select(
         "dealer_id",
@@ -123,7 +115,7 @@ def orphan_dealer_refs(raw: DataFrame, dealers: DataFrame) -> DataFrame:
         .groupBy("dealer_id")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("listing_id").alias("listings"))
     )
-    known = broadcast_if_small(dealers.select("dealer_id"))
+    known = dealers.select("dealer_id")
     return used.join(known, "dealer_id", "left_anti").select(
         "dealer_id", "rows", F.col("listings").cast("bigint").alias("listings")
     )
@@ -140,7 +132,7 @@ def dealer_rating_price(clean: DataFrame, dealers: DataFrame) -> DataFrame:
         .groupBy("dealer_id")
         .agg(F.count(F.lit(1)).alias("n"), *price_mean_parts("price"))
     )
-    bands = broadcast_if_small(dealers.select("dealer_id", F.floor("rating").cast("int").alias("rating_band")))
+    bands = dealers.select("dealer_id", F.floor("rating").cast("int").alias("rating_band"))
     joined = per_dealer.join(bands, "dealer_id")
     agg = joined.groupBy("rating_band").agg(
         F.count(F.lit(1)).alias("dealers"),

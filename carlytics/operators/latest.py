@@ -19,20 +19,17 @@ NEWER = ("scraped_at", "ingested_at")
 TIE = ("price", "daysonmarket", "description")
 
 
-def _epoch_micros(df: DataFrame, c: str) -> Column:
-    """Microseconds since the epoch, with no time-zone shift for `timestamp_ntz`."""
-    if dict(df.dtypes)[c] == "timestamp_ntz":
-        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(c))
-    return F.unix_micros(F.col(c))
+# Times since then order like the timestamps, without a look at the session's time zone.
+EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
-def sort_key(df: DataFrame, newer=NEWER, tie=TIE) -> Column:
+def sort_key(newer=NEWER, tie=TIE) -> Column:
     """A struct whose least value marks the wanted row.
 
-    Newer timestamps come first through their negated epoch microseconds; tie
+    Newer timestamps come first through the time from them back to the epoch; tie
     columns follow ascending with NULLs first through a presence flag.
     """
-    fields = [(-_epoch_micros(df, c)).alias(f"_neg_{c}") for c in newer]
+    fields = [(F.expr(EPOCH) - F.col(c)).alias(f"_before_{c}") for c in newer]
     for c in tie:
         fields += [F.col(c).isNotNull().alias(f"_{c}_set"), F.col(c).alias(f"_{c}")]
     return F.struct(*fields)
@@ -41,7 +38,7 @@ def sort_key(df: DataFrame, newer=NEWER, tie=TIE) -> Column:
 def latest_per_key(df: DataFrame, key: str, newer=NEWER, tie=TIE) -> DataFrame:
     """The row per `key` with the newest `newer` columns, ties to the least `tie`."""
     rest = [c for c in df.columns if c != key]
-    best = df.groupBy(key).agg(F.min(F.struct(sort_key(df, newer, tie).alias("_k"), *rest)).alias("_row"))
+    best = df.groupBy(key).agg(F.min(F.struct(sort_key(newer, tie).alias("_k"), *rest)).alias("_row"))
     return best.select(key, *[F.col("_row")[c].alias(c) for c in rest]).select(*df.columns)
 
 

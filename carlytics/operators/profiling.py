@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carlytics.functions.columns import micros_between
 from carlytics.operators.cleaning import cast_columns
 
 
@@ -131,7 +132,7 @@ def late_arrival_profile(raw: DataFrame, late_after_hours: int = 24) -> DataFram
     A row is late when it arrives more than `late_after_hours` after it was
     scraped, and early when it arrives before.
     """
-    delay_us = F.timestamp_diff("MICROSECOND", F.col("scraped_at"), F.col("ingested_at"))
+    delay_us = micros_between("scraped_at", "ingested_at")
     return (
         raw.select(F.to_date("scraped_at").alias("day"), delay_us.alias("_delay"))
         .groupBy("day")

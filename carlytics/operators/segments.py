@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carlytics.functions.columns import price_band, round_tenths_half_even, words
-from carlytics.operators.parallelism import spread
 
 SEGMENT_KEYS = ("city", "year", "price_range")
 
@@ -34,7 +33,7 @@ def price_bands(clean: DataFrame, price: str = "price") -> DataFrame:
 
 def tokenize(clean: DataFrame, text: str = "description") -> DataFrame:
     """The counted description words of each listing, in order of appearance."""
-    return spread(clean.select("listing_id", text)).select("listing_id", words(text).alias("words"))
+    return clean.select("listing_id", words(text).alias("words"))
 
 
 def measurable(clean: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ def segment_days(clean: DataFrame, keys=SEGMENT_KEYS) -> DataFrame:
 
 def segment_term_counts(clean: DataFrame, keys=SEGMENT_KEYS) -> DataFrame:
     """Occurrences of every description word per city, year and band."""
-    rows = spread(measurable(clean).select(*keys, "description"))
+    rows = measurable(clean).select(*keys, "description")
     return (
         rows.select(*keys, F.explode(words("description")).alias("word"))
         .groupBy(*keys, "word")
@@ -117,7 +116,7 @@ def report_from_band_state(state: DataFrame, keys=SEGMENT_KEYS, k: int = 3) -> D
 
 def city_year_band_report(clean: DataFrame, keys=SEGMENT_KEYS, k: int = 3) -> DataFrame:
     """Per city, year and band: total_cars, avg_days and top_words."""
-    rows = spread(measurable(clean).select(*keys, "daysonmarket", "description"))
+    rows = measurable(clean).select(*keys, "daysonmarket", "description")
     return report_from_band_state(band_state(band_contributions(rows, keys), keys), keys, k)
 
 

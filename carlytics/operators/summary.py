@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carlytics.functions.columns import PRICE_MEAN_PARTS, price_mean, price_mean_parts
+from carlytics.functions.columns import PRICE_MEAN, PRICE_MEAN_PARTS, PRICE_SUMS, price_mean, price_mean_parts
 
 MODEL_KEYS = ("make_name", "model_name")
 
@@ -76,36 +76,20 @@ def summary_head(summary: DataFrame, n: int = 10) -> DataFrame:
     return ordered_summary(summary).limit(n)
 
 
-# The summary as one SQL statement over a relation named `cars`. The mean is
-# summed as an exact decimal and rounded half-up from whole and remainder
-# parts, as `price_mean` does, with the same double fallback for prices too
-# large for the exact path.
-SUMMARY_SQL = """
-SELECT make_name, model_name, total_cars, min_price, max_price,
-       CASE WHEN price_n = 0 THEN NULL
-            WHEN exact_n = price_n AND max_price < 1e15 AND price_sum IS NOT NULL THEN
-              CAST(q * 100 + ((price_sum - CAST(q AS DECIMAL(30,0)) * CAST(price_n AS DECIMAL(30,0))) * 200 + price_n)
-                   div (price_n * 2) AS DOUBLE) / 100D
-            ELSE ROUND(price_dsum / price_n, 2)
-       END AS avg_price,
-       years
+# The summary as one SQL statement over a relation named `cars`, with the same
+# exact mean as `price_mean`.
+SUMMARY_SQL = f"""
+SELECT make_name, model_name, total_cars, min_price, max_price, {PRICE_MEAN} AS avg_price, years
 FROM (
-  SELECT *, CASE WHEN exact_n = price_n AND max_price < 1e15 AND price_sum IS NOT NULL
-                 THEN price_sum div price_n END AS q
-  FROM (
-    SELECT make_name, model_name,
-           COUNT(*) AS total_cars,
-           MIN(price) AS min_price,
-           MAX(price) AS max_price,
-           TRY_SUM(TRY_CAST(price AS DECIMAL(26,6))) AS price_sum,
-           COUNT(TRY_CAST(price AS DECIMAL(26,6))) AS exact_n,
-           COUNT(price) AS price_n,
-           SUM(price) AS price_dsum,
-           SORT_ARRAY(COLLECT_SET(year)) AS years
-    FROM {table}
-    GROUP BY make_name, model_name
-  ) grouped
-) with_quotient
+  SELECT make_name, model_name,
+         COUNT(*) AS total_cars,
+         MIN(price) AS min_price,
+         MAX(price) AS max_price,
+         {", ".join(f"{total.format('price')} AS {name}" for name, total in PRICE_SUMS.items())},
+         SORT_ARRAY(COLLECT_SET(year)) AS years
+  FROM {{table}}
+  GROUP BY make_name, model_name
+) grouped
 ORDER BY make_name, model_name
 """
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carlytics.functions.columns import micros_between
 from carlytics.operators import cities, dimensions, estimator, events, latest, sampling, segments, statistics, summary, vehicles
 from carlytics.operators.upserts import current_listings
 from carlytics.plans.cleaning_jobs import clean_listings, raw_listings
@@ -223,7 +224,7 @@ def sold_time_to_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     first_seen = raw_listings(spark, data_dir).groupBy("listing_id").agg(F.min("scraped_at").alias("first_seen"))
     sold = events.sold_at(price_events(spark, data_dir))
     joined = current.join(first_seen, "listing_id").join(sold, "listing_id")
-    micros = F.timestamp_diff("MICROSECOND", F.col("first_seen"), F.col("sold_at")).cast("decimal(38,0)")
+    micros = micros_between("first_seen", "sold_at").cast("decimal(38,0)")
     agg = joined.groupBy("make_name", "model_name").agg(
         F.count(F.lit(1)).alias("sold_listings"), F.sum(micros).alias("_micros")
     )
@@ -267,10 +268,10 @@ def stale_listings(spark: SparkSession, data_dir: str, days: int = 30) -> DataFr
     computed first, so the result does not depend on the wall clock.
     """
     raw = raw_listings(spark, data_dir)
-    newest = raw.agg(F.max("scraped_at")).first()[0]
+    newest = raw.agg(F.max("scraped_at")).scalar()
     last_seen = raw.groupBy("listing_id").agg(F.max("scraped_at").alias("last_scraped"))
     state = events.listing_current_state(price_events(spark, data_dir)).where(F.col("status") == "active")
-    age = F.timestamp_diff("MICROSECOND", F.col("last_scraped"), F.lit(newest).cast("timestamp_ntz"))
+    age = micros_between("last_scraped", newest)
     joined = state.join(last_seen, "listing_id").withColumn(
         "days_since_scrape", (age / F.lit(86_400_000_000.0))
     )

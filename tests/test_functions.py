@@ -8,6 +8,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from carlytics.functions import columns as C
+from carlytics.operators.dimensions import make_catalog_match
+from carlytics.operators.latest import latest_per_key
+from carlytics.operators.summary import make_model_summary, summary_sql
 
 
 def _eval(spark, values, fn, dtype="string"):
@@ -86,16 +89,50 @@ def test_round_tenths_matches_python(spark, values):
     assert got == [round(v, 1) for v in values]
 
 
-def test_mean_half_up_cents(spark):
-    df = spark.createDataFrame(
-        [(1, "1.13"), (1, "1.14"), (2, "0.01"), (2, "0.02"), (3, None), (4, "19999.99"), (4, "20000.00")],
-        "g int, p string",
-    )
-    agg = df.groupBy("g").agg(
-        F.sum(C.exact_price(F.col("p").cast("double"))).alias("s"), F.count("p").alias("n")
-    )
-    got = {r.g: r.avg for r in agg.select("g", C.mean_half_up_cents("s", "n").alias("avg")).collect()}
-    assert got == {1: 1.14, 2: 0.02, 3: None, 4: 20000.0}
+MEANS = {
+    "below": ([100.0049999], 100.0),
+    "small": ([0.0049999], 0.0),
+    "half": ([1.13, 1.14], 1.14),
+    "cent": ([0.01, 0.02], 0.02),
+    "band_edge": ([19999.99, 20000.0], 20000.0),
+    "half_alone": ([0.005], 0.01),
+    "thirds": ([1.0, 1.0, 2.0], 1.33),
+    "large": ([1e15 + 0.5, 1e15 + 0.5], 1e15 + 0.5),
+    "beyond": ([1e30, 3e30], 2e30),
+    "with_null": ([None, 2.0], 2.0),
+    "none": ([None], None),
+}
+
+
+def test_mean_price_is_exact_in_every_form(spark):
+    rows = [(name, "m", p, 2000) for name, (prices, _) in MEANS.items() for p in prices]
+    clean = spark.createDataFrame(rows, "make_name string, model_name string, price double, year int")
+    expected = {name: mean for name, (_, mean) in MEANS.items()}
+    assert {r.make_name: r.avg_price for r in make_model_summary(clean).collect()} == expected
+    clean.createOrReplaceTempView("means")
+    assert {r.make_name: r.avg_price for r in summary_sql(spark, "means").collect()} == expected
+
+
+def test_case_folding_joins_catalog_spellings(spark):
+    raw = spark.createDataFrame([("straße",), (" KIA ",), ("Kıa",), (None,)], "make_name string")
+    catalog = spark.createDataFrame([(1, "STRASSE", []), (2, "Kia", None)], "make_id bigint, make_name string, aliases array<string>")
+    found = {r.raw_make: r.make_id for r in make_catalog_match(raw, catalog).collect()}
+    assert found == {"straße": 1, " KIA ": 2, "Kıa": None, None: None}
+
+
+def test_time_zone_does_not_move_timestamps(spark):
+    # 02:30 on that day does not exist in New York.
+    rows = [(1, "2024-03-10 02:30:00", "early"), (1, "2024-03-10 03:10:00", "late")]
+    df = spark.createDataFrame(rows, "id int, at string, name string").withColumn("at", F.col("at").cast("timestamp_ntz"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("America/New_York", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            assert latest_per_key(df, "id", newer=("at",), tie=("name",)).first().name == "late"
+            both = df.groupBy("id").agg(F.min("at").alias("a"), F.max("at").alias("b"))
+            assert both.select(C.micros_between("a", "b").alias("d")).first().d == 40 * 60 * 1_000_000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_keyed_sample_hash(spark):
