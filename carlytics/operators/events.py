@@ -12,27 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carlytics.functions.columns import strip_space, valid_decimal
+from carlytics.operators.latest import least_per_key
 
 EVENT_TYPES = ("price_change", "relisted", "sold", "delisted")
 # Event types after which a listing is on offer at its latest price.
 ACTIVE_TYPES = ("price_change", "relisted")
 
 
-def first_copy_key(df: DataFrame):
-    """Struct whose least value is the copy of an event to keep."""
-    return F.struct(
-        F.col("received_at"),
-        *[item for c in ("event_type", "new_price", "source") for item in (F.col(c).isNotNull(), F.col(c))],
-    )
+# Of the copies of an event, the least by these columns is kept.
+COPY_ORDER = ("received_at", "event_type", "new_price", "source")
 
 
 def dedup_events(events: DataFrame) -> DataFrame:
     """One row per event_id: its first delivered copy, all columns unchanged."""
-    rest = [c for c in events.columns if c != "event_id"]
-    best = events.groupBy("event_id").agg(
-        F.min(F.struct(first_copy_key(events).alias("_k"), *rest)).alias("_row")
-    )
-    return best.select("event_id", *[F.col("_row")[c].alias(c) for c in rest]).select(*events.columns)
+    return least_per_key(events, "event_id", COPY_ORDER)
 
 
 def typed_events(events: DataFrame) -> DataFrame:
@@ -60,6 +53,15 @@ def state_parts(typed: DataFrame) -> DataFrame:
     )
 
 
+def merge_state_parts(parts: DataFrame) -> DataFrame:
+    """Figures of separate sets of events as one row per listing."""
+    return parts.groupBy("listing_id").agg(
+        F.max("last_event").alias("last_event"),
+        F.max("last_offer").alias("last_offer"),
+        F.sum("events").alias("events"),
+    )
+
+
 def finish_state(state: DataFrame) -> DataFrame:
     """Readable current state: status, current price, last event time, events."""
     kind = F.col("last_event.kind")

@@ -5,7 +5,7 @@ scrapes keep the scrape with the greatest `scraped_at`, then the greatest
 `ingested_at`, then the least (price, daysonmarket, description) with NULLs
 first, so exact copies collapse to one.
 
-The choice is a single `min` over a struct sort key, not a window: it is
+The choice is a single `min` over a struct, not a window: it is
 combined partially on the map side, so a listing scraped millions of times
 never reaches one task as a block of rows.
 """
@@ -23,23 +23,25 @@ TIE = ("price", "daysonmarket", "description")
 EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
-def sort_key(newer=NEWER, tie=TIE) -> Column:
-    """A struct whose least value marks the wanted row.
+def latest_per_key(df: DataFrame, key: str, newer=NEWER, tie=TIE) -> DataFrame:
+    """The row per `key` with the newest `newer` columns, ties to the least `tie`.
 
-    Newer timestamps come first through the time from them back to the epoch; tie
-    columns follow ascending with NULLs first through a presence flag.
+    Rows that still tie go to the least remaining columns, in table order, so only
+    exact copies are equal. NULLs come first throughout.
     """
-    fields = [(F.expr(EPOCH) - F.col(c)).alias(f"_before_{c}") for c in newer]
-    for c in tie:
-        fields += [F.col(c).isNotNull().alias(f"_{c}_set"), F.col(c).alias(f"_{c}")]
-    return F.struct(*fields)
+    newest_first = [(F.expr(EPOCH) - F.col(c)).alias(f"_before_{c}") for c in newer]
+    return least_per_key(df, key, [*newest_first, *tie])
 
 
-def latest_per_key(df: DataFrame, key: str, newer=NEWER, tie=TIE) -> DataFrame:
-    """The row per `key` with the newest `newer` columns, ties to the least `tie`."""
-    rest = [c for c in df.columns if c != key]
-    best = df.groupBy(key).agg(F.min(F.struct(sort_key(newer, tie).alias("_k"), *rest)).alias("_row"))
-    return best.select(key, *[F.col("_row")[c].alias(c) for c in rest]).select(*df.columns)
+def least_per_key(df: DataFrame, key: str, order) -> DataFrame:
+    """The row per `key` that comes first by `order`, then by its remaining columns."""
+    best = df.groupBy(key).agg(F.min(ordered_row(df, key, order)).alias("_row"))
+    return best.select(*[F.col(c) if c == key else F.col("_row")[c].alias(c) for c in df.columns])
+
+
+def ordered_row(df: DataFrame, key: str, order) -> Column:
+    """All columns but `key` as one struct that sorts by `order` first, each column held once."""
+    return F.struct(*order, *[c for c in df.columns if c != key and c not in [o for o in order if isinstance(o, str)]])
 
 
 def listing_dedup_latest(raw: DataFrame) -> DataFrame:

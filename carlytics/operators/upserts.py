@@ -1,26 +1,28 @@
-"""Keyed tables kept current by merging batches into them.
-
-A keyed table is Parquet partitioned by a hash bucket of its key. Merging a
-batch reads only the buckets the batch touches, reduces old and new rows to one
-row per key with an idempotent rule, and replaces just those buckets (dynamic
-partition overwrite). Because the rule picks one row from the union, merging
-the same batch twice leaves the table unchanged, and an older row arriving late
-never replaces a newer one.
+"""Keyed tables kept current by storing batches of changes and merging them.
+
+A keyed table is a folder with one Parquet folder per micro-batch, holding that
+batch's changes reduced to one row per key. Reading combines the stored rows per
+key. After every eighth batch the last eight folders are combined into one, after
+every 64th the last eight of those, and so on: a row is rewritten once per level,
+and a reader finds at most seven folders on each.
+
+A batch always writes the same folders, and a reader takes only folders that were
+written to the end. So a batch that stopped half-way is simply run again, nothing
+is lost in between, and merging a batch twice changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carlytics.operators.latest import latest_per_key
-from carlytics.storage import shared_root
+from carlytics.storage import complete_folders, delete_folder, exists
 
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
+FAN_IN = 8
+
+Combine = Callable[[DataFrame], DataFrame]
 
 
 def current_listings(clean: DataFrame) -> DataFrame:
@@ -28,76 +30,76 @@ def current_listings(clean: DataFrame) -> DataFrame:
     return latest_per_key(clean, "listing_id")
 
 
-def with_bucket(df: DataFrame, key, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """`df` plus the bucket number of `key` (a column name or several)."""
-    cols = [key] if isinstance(key, str) else list(key)
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int"))
+def _folder(first: int, last: int) -> str:
+    return f"batches-{first}-{last}"
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table without its bucket column, or None when it does not exist yet."""
-    try:
-        return spark.read.parquet(path).drop(BUCKET)
-    except AnalysisException:
-        return None
+def _current_folders(names: list[str]) -> list[str]:
+    """The fewest folders that together hold every batch once."""
+    spans = sorted(tuple(map(int, n.split("-")[1:])) for n in names if n.startswith("batches-"))
+    longest = dict(spans)  # of the folders starting at a batch, the one reaching furthest comes last
+    chosen, batch = [], 0
+    while batch in longest:
+        chosen.append(_folder(batch, longest[batch]))
+        batch = longest[batch] + 1
+    if spans and batch <= max(last for _, last in spans):
+        raise ValueError(f"the stored table lacks batch {batch}")
+    return chosen
 
 
-def touched_buckets(df: DataFrame) -> list[int]:
-    """Bucket numbers present in a bucketed frame (at most the bucket count)."""
-    return [r[0] for r in df.select(BUCKET).distinct().collect()]
+def read_keyed(spark: SparkSession, path: str, combine: Combine) -> DataFrame:
+    """The table at `path`: all stored changes, combined per key."""
+    folders = _current_folders(complete_folders(spark, path))
+    if not folders:
+        raise ValueError(f"no batch has been stored in {path} yet")
+    return combine(spark.read.parquet(*[f"{path}/{f}" for f in folders]))
 
 
-def read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
-    """Rows of the stored table in the given buckets (partition pruning), or None."""
-    try:
-        return spark.read.parquet(path).where(F.col(BUCKET).isin(buckets))
-    except AnalysisException:
-        return None
+def require_progress(spark: SparkSession, path: str, checkpoint_dir: str) -> None:
+    """Refuse to start a stream from scratch over a table that already holds batches.
 
+    Its batches would be numbered from 0 again and replace stored ones.
+    """
+    if complete_folders(spark, path) and not exists(spark, f"{checkpoint_dir}/offsets"):
+        raise ValueError(f"{path} holds batches of an earlier stream; pass its checkpoint folder or a new table folder")
 
-def replace_buckets(df: DataFrame, path: str, reads_target: bool = True) -> None:
-    """Write a bucketed frame, replacing only the buckets it holds.
 
-    When the rows are derived from the table at `path` itself
-    (`reads_target`), they are checkpointed to the shared checkpoint folder
-    first, so the write never reads the files it replaces.
-    """
-    # One task per bucket writes one file per bucket, instead of every task
-    # writing a small file into every bucket it holds rows for.
-    rows = df.repartition(F.col(BUCKET))
-    if reads_target:
-        shared_root(df.sparkSession)
-        rows = rows.checkpoint(eager=True)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-
-
-def merge_into(
-    spark: SparkSession,
-    path: str,
-    batch: DataFrame,
-    key,
-    reduce: Callable[[DataFrame], DataFrame],
-    buckets: int = DEFAULT_BUCKETS,
-    bucket_by=None,
-) -> list[int]:
-    """Merge `batch` into the keyed table at `path` with the per-key rule `reduce`.
-
-    `reduce` maps rows (old and new together) to one row per key and must give
-    the same result however often a row occurs, so merging a batch twice
-    changes nothing. Rows are bucketed by `bucket_by` (default: the key); only
-    touched buckets are read and rewritten. Returns the touched buckets.
+class KeyedTable:
+    """Stores the batches of one running stream in the table at `path`.
+
+    `combine` maps rows with repeated keys to one row per key. Its result has the
+    columns of its input, and it may be applied to parts first. Folders that were
+    combined into a larger one are deleted at the next such step, when readers have
+    moved on; those that an earlier run left behind stay, unread.
     """
-    fresh = with_bucket(batch, bucket_by or key, buckets)
-    touched = touched_buckets(fresh)
-    if not touched:
-        return []
-    old = read_buckets(spark, path, touched)
-    rows = fresh if old is None else old.unionByName(fresh.select(*old.columns))
-    merged = with_bucket(reduce(rows.drop(BUCKET)), bucket_by or key, buckets)
-    replace_buckets(merged, path)
-    return touched
+
+    def __init__(self, path: str, combine: Combine):
+        self.path = path
+        self.combine = combine
+        self._written: set[str] = set()
+        self._outdated: set[str] = set()
+
+    def merge(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Store the changes of batch `batch_id` and return them as stored; batches come in order, from 0."""
+        spark = changes.sparkSession
+        stored = self._write(changes, batch_id, batch_id)
+        combined: set[str] = set()
+        span = FAN_IN
+        while (batch_id + 1) % span == 0:
+            first, step = batch_id + 1 - span, span // FAN_IN
+            parts = [f"{self.path}/{_folder(b, b + step - 1)}" for b in range(first, batch_id + 1, step)]
+            self._write(spark.read.parquet(*parts), first, batch_id)
+            combined.update(parts)
+            span *= FAN_IN
+        if combined:
+            for folder in self._outdated:
+                delete_folder(spark, folder)
+            self._written -= self._outdated
+            self._outdated = combined & self._written
+        return stored
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> DataFrame:
+        folder = f"{self.path}/{_folder(first, last)}"
+        self.combine(rows).write.mode("overwrite").parquet(folder)
+        self._written.add(folder)
+        return rows.sparkSession.read.parquet(folder)

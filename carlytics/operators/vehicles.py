@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carlytics.functions.columns import null_if_sentinel, valid_decimal
+from carlytics.operators.asof import with_latest_fact
+from carlytics.operators.latest import EPOCH
+
 
 def vin_relisting_groups(raw: DataFrame) -> DataFrame:
     """Per VIN carried by two or more listing ids: the ids and the scrape span.
@@ -24,3 +28,43 @@ def vin_relisting_groups(raw: DataFrame) -> DataFrame:
         F.max("last_scraped").alias("last_scraped"),
     )
     return per_vin.where(F.col("listings") >= 2)
+
+
+def relisting_price_change(raw: DataFrame) -> DataFrame:
+    """Per vehicle offered again under a new listing id: the price before and after.
+
+    The old listing is the vehicle's one that ended last before the new one began (ties
+    to the greater id), so offers that overlap in time are not paired. Of several scrapes
+    at the same time, the old price is from the one taken in last, the new price from the
+    first; then the lowest price counts, NULL first.
+    """
+    since = {c: F.expr(EPOCH) - F.col(c) for c in ("scraped_at", "ingested_at")}
+    listings = (
+        raw.select("listing_id", "scraped_at", "ingested_at", null_if_sentinel("vin").alias("vin"), valid_decimal("price").alias("price"))
+        .where(F.col("vin").isNotNull())
+        .groupBy("vin", "listing_id")
+        .agg(
+            F.min(F.struct("scraped_at", "ingested_at", "price")).alias("begin"),
+            F.max("scraped_at").alias("ended"),
+            F.min(F.struct(since["scraped_at"].alias("s"), since["ingested_at"].alias("i"), "price")).alias("end"),
+        )
+    )
+    fact = F.struct("listing_id", F.col("ended").alias("at"), F.col("end.price").alias("price"))
+    no_begin = F.lit(None).cast(listings.schema["begin"].dataType)
+    begins_and_ends = F.array(
+        # An end at the very time of a beginning sorts after it, as it is not before it.
+        F.struct(F.col("begin.scraped_at").alias("at"), F.lit(0).alias("is_end"), "begin", F.when(F.lit(False), fact).alias("fact")),
+        F.struct(F.col("ended").alias("at"), F.lit(1).alias("is_end"), no_begin.alias("begin"), fact.alias("fact")),
+    )
+    timeline = listings.select("vin", "listing_id", F.inline(begins_and_ends))
+    paired = with_latest_fact(timeline, "vin", "at", ("is_end", "listing_id"))
+    return paired.where(F.col("begin").isNotNull() & F.col("fact").isNotNull()).select(
+        "vin",
+        F.col("listing_id").alias("new_listing_id"),
+        F.col("fact.listing_id").alias("old_listing_id"),
+        F.col("fact.at").alias("old_last_scraped"),
+        F.col("begin.scraped_at").alias("new_first_scraped"),
+        F.col("fact.price").alias("old_price"),
+        F.col("begin.price").alias("new_price"),
+        (F.col("begin.price") - F.col("fact.price")).alias("price_change"),
+    )

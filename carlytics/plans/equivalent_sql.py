@@ -1,7 +1,7 @@
 """The listing jobs restated as plain SQL (DuckDB dialect), used to test them.
 
 Each statement reads the input tables by their names (`car_listings`,
-`price_events`, `dealers`, `export_lines`, `make_catalog`) and returns the
+`price_events`, `dealers`, `dealer_changes`, `export_lines`, `make_catalog`) and returns the
 same rows as the Spark job of the same name. They are written independently
 of the Spark code: exact means use integer arithmetic on scaled decimals, and
 the half-to-even rounding of mean days works on the exact binary value.
@@ -296,9 +296,7 @@ _RAW_REST = (
     "vin", "make_name", "model_name", "trim_name", "body_type", "price", "year", "mileage", "city",
     "dealer_id", "daysonmarket", "listed_date", "description", "scraped_at", "ingested_at",
 )
-_CLEAN_REST = (
-    "make_name", "model_name", "price", "year", "city", "daysonmarket", "description", "scraped_at", "ingested_at",
-)
+_CLEAN_REST = ("make_name", "model_name", "year", "city")
 
 LISTING_DEDUP_LATEST_SQL = f"""SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY listing_id {_LATEST_ORDER}{_then_least_row(_RAW_REST)}) AS rn
@@ -536,6 +534,70 @@ ROWS_EQUAL_CLEAN = {
     "export_stream_band_report": CITY_YEAR_BAND_REPORT_FROM_EXPORT_SQL,
 }
 
+RELISTING_PRICE_CHANGE_SQL = r"""WITH scrapes AS (
+  SELECT vin, listing_id, scraped_at, ingested_at,
+    CASE WHEN regexp_full_match(price, '[0-9]+(\.[0-9]+)?') THEN CAST(price AS DOUBLE) END AS price
+  FROM car_listings WHERE vin NOT IN ('None', 'NULL', '')
+), numbered AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY vin, listing_id ORDER BY scraped_at, ingested_at, price NULLS FIRST) AS from_start,
+    row_number() OVER (PARTITION BY vin, listing_id ORDER BY scraped_at DESC, ingested_at DESC, price NULLS FIRST) AS from_end
+  FROM scrapes
+)
+SELECT n.vin, n.listing_id AS new_listing_id, o.listing_id AS old_listing_id, o.scraped_at AS old_last_scraped,
+  n.scraped_at AS new_first_scraped, o.price AS old_price, n.price AS new_price, n.price - o.price AS price_change
+FROM numbered n JOIN numbered o ON o.vin = n.vin AND o.from_end = 1 AND o.scraped_at < n.scraped_at
+WHERE n.from_start = 1
+QUALIFY row_number() OVER (PARTITION BY n.vin, n.listing_id ORDER BY o.scraped_at DESC, o.listing_id DESC) = 1"""
+
+MARKET_PRICE_CHECK_SQL = f"""WITH cars AS (
+  SELECT listing_id, make_name, model_name, year, price FROM ({CURRENT_LISTINGS_SQL}) c
+  WHERE price IS NOT NULL AND year IS NOT NULL
+), compared AS (
+  SELECT *, COUNT(*) OVER car AS comparables, median(price) OVER car AS median_price,
+    rank() OVER (PARTITION BY make_name, model_name, year ORDER BY price) - 1 AS cheaper
+  FROM cars WINDOW car AS (PARTITION BY make_name, model_name, year)
+)
+SELECT *, price / NULLIF(median_price, 0) AS price_ratio FROM compared"""
+
+DEALER_HISTORY_SQL = """WITH counting AS (
+  SELECT * FROM dealer_changes
+  QUALIFY row_number() OVER (PARTITION BY dealer_id, changed_at ORDER BY change_id DESC) = 1
+), begins AS (
+  SELECT * FROM counting
+  WINDOW past AS (PARTITION BY dealer_id ORDER BY changed_at)
+  QUALIFY row_number() OVER past = 1 OR lag(dealer_name) OVER past IS DISTINCT FROM dealer_name
+    OR lag(city) OVER past IS DISTINCT FROM city OR lag(state) OVER past IS DISTINCT FROM state
+    OR lag(rating) OVER past IS DISTINCT FROM rating
+)
+SELECT dealer_id, changed_at AS valid_from, lead(changed_at) OVER (PARTITION BY dealer_id ORDER BY changed_at) AS valid_to,
+  dealer_name, city, state, rating FROM begins"""
+
+LISTING_DEALER_AT_SCRAPE_SQL = _with_clean(
+    f"""SELECT c.listing_id, c.scraped_at, c.make_name, c.model_name, c.price, c.dealer_id, d.dealer_name,
+  d.city AS dealer_city, d.state AS dealer_state, d.rating AS dealer_rating
+FROM clean c LEFT JOIN ({DEALER_HISTORY_SQL}) d ON d.dealer_id = c.dealer_id AND d.valid_from <= c.scraped_at
+  AND (d.valid_to IS NULL OR c.scraped_at < d.valid_to)"""
+)
+
+SALES_LEDGER_SQL = f"""WITH events AS (
+  SELECT *, lower(trim(event_type)) AS kind,
+    CASE WHEN regexp_full_match(new_price, '[0-9]+(\\.[0-9]+)?') THEN CAST(new_price AS DOUBLE) END AS price
+  FROM ({PRICE_EVENT_STREAM_DEDUP_SQL}) e
+), prices AS (
+  SELECT listing_id, event_time AS at, 1 AS is_event, event_id, NULL AS ingested_at, price
+  FROM events WHERE kind IN ('price_change', 'relisted')
+  UNION ALL
+  SELECT listing_id, scraped_at, 0, NULL, ingested_at, price FROM ({TYPED_LISTINGS_SQL}) t
+)
+SELECT s.event_id, s.listing_id, s.event_time AS sold_at, c.make_name, c.model_name, c.year, c.city,
+  p.price AS asking_price, p.at AS priced_at
+FROM events s LEFT JOIN ({CURRENT_LISTINGS_SQL}) c ON c.listing_id = s.listing_id
+LEFT JOIN prices p ON p.listing_id = s.listing_id AND p.at <= s.event_time AND p.price IS NOT NULL
+WHERE s.kind = 'sold'
+QUALIFY row_number() OVER (PARTITION BY s.event_id
+  ORDER BY p.at DESC NULLS LAST, p.is_event DESC, p.event_id DESC, p.ingested_at DESC, p.price) = 1"""
+
 QUERIES = {
     "clean_listings": CLEAN_LISTINGS_SQL,
     "make_model_summary": MAKE_MODEL_SUMMARY_SQL,
@@ -594,4 +656,9 @@ QUERIES = {
     "csv_roundtrip": CSV_ROUNDTRIP_SQL,
     "text_glob_scan": TEXT_GLOB_SCAN_SQL,
     **ROWS_EQUAL_CLEAN,
+    "relisting_price_change": RELISTING_PRICE_CHANGE_SQL,
+    "market_price_check": MARKET_PRICE_CHECK_SQL,
+    "sales_ledger": SALES_LEDGER_SQL,
+    "dealer_history": DEALER_HISTORY_SQL,
+    "listing_dealer_at_scrape": LISTING_DEALER_AT_SCRAPE_SQL,
 }

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carlytics.functions.columns import micros_between
-from carlytics.operators import cities, dimensions, estimator, events, latest, sampling, segments, statistics, summary, vehicles
+from carlytics.operators import cities, dealer_periods, dimensions, estimator, events, latest, prices, sampling, segments, statistics, summary, vehicles
 from carlytics.operators.upserts import current_listings
 from carlytics.plans.cleaning_jobs import clean_listings, raw_listings
 from carlytics.sources.parquet_files import write_parquet
@@ -283,3 +283,28 @@ def stale_listings(spark: SparkSession, data_dir: str, days: int = 30) -> DataFr
 def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """City spellings that differ only by case, outer space or Unicode form, with row counts."""
     return cities.city_spelling_variants(raw_listings(spark, data_dir))
+
+
+def relisting_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price change of each vehicle offered again under a new listing id."""
+    return vehicles.relisting_price_change(raw_listings(spark, data_dir))
+
+
+def market_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current listing's price beside the median of the same make, model and year."""
+    return prices.market_price_check(current_clean_listings(spark, data_dir))
+
+
+def sales_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale in the event feed with its car and the last asking price before it."""
+    return prices.sales_ledger(
+        deduplicated_events(spark, data_dir), raw_listings(spark, data_dir), current_clean_listings(spark, data_dir)
+    )
+
+
+def listing_dealer_at_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean scrape with its dealer's name, place and rating as of that time."""
+    clean = clean_listings(spark, data_dir, keep=("dealer_id", "scraped_at"))
+    scrapes = clean.select("listing_id", "scraped_at", "make_name", "model_name", "price", "dealer_id")
+    periods = dealer_periods.dealer_periods(read_table(spark, data_dir, "dealer_changes"))
+    return dealer_periods.with_dealer_state(scrapes, periods, "scraped_at")

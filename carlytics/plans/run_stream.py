@@ -5,7 +5,7 @@
 
 The job name is a `stream_<name>` function of `carlytics.streaming`
 (`clean_listings`, `make_model_summary`, `band_report`, `daily_counts`,
-`current_listings`, `price_events`, `export_band_report`). Without `--every`
+`current_listings`, `price_events`, `export_band_report`, `dealer_changes`). Without `--every`
 the query processes the files present and stops; with it the query keeps
 running at that interval. `--state` names the listing state folder of the
 `price_events` stream.
@@ -18,9 +18,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from carlytics.streaming import export_files, listings, price_events
+from carlytics.streaming import dealers, export_files, listings, price_events
 
-MODULES = (listings, price_events, export_files)
+MODULES = (listings, price_events, export_files, dealers)
 
 
 def find_stream(name: str):

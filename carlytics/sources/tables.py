@@ -21,6 +21,11 @@ PRICE_EVENT_SCHEMA = (
     "event_time timestamp_ntz, received_at timestamp_ntz, source string"
 )
 
+DEALER_CHANGE_SCHEMA = (
+    "change_id bigint, dealer_id bigint, dealer_name string, city string, state string, "
+    "rating double, changed_at timestamp_ntz, received_at timestamp_ntz"
+)
+
 EXPORT_LINE_SCHEMA = "line_id bigint, file_name string, line_no int, value string"
 
 # The seven columns both reports are built from, in report order.
@@ -42,6 +47,7 @@ CLEAN_SCHEMA = (
 SCHEMAS = {
     "car_listings": RAW_LISTING_SCHEMA,
     "price_events": PRICE_EVENT_SCHEMA,
+    "dealer_changes": DEALER_CHANGE_SCHEMA,
     "export_lines": EXPORT_LINE_SCHEMA,
 }
 

@@ -31,3 +31,26 @@ def work_path(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """A folder for `name` under the shared root, new for each call by default."""
     suffix = f"-{uuid.uuid4().hex[:12]}" if fresh else ""
     return f"{shared_root(spark)}/carlytics/{name}{suffix}"
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds `path`, and `path` as it takes it."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, location = _file_system(spark, path)
+    return files.exists(location)
+
+
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in `path` that a Spark job has written to the end."""
+    files, location = _file_system(spark, f"{path}/*/_SUCCESS")
+    return [found.getPath().getParent().getName() for found in files.globStatus(location) or []]
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run has written."""
+    files, location = _file_system(spark, path)
+    files.delete(location, True)

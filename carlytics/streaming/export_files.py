@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from carlytics.functions.columns import price_band
 from carlytics.sources import export_lines as lines_ops
 from carlytics.operators.segments import band_contributions, band_state
-from carlytics.streaming.listings import AVAILABLE_NOW, publish_band_report
+from carlytics.streaming.listings import keep_band_report
 
 
 def stream_export_band_report(
@@ -29,11 +29,4 @@ def stream_export_band_report(
     lines = spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", files_per_batch).text(source_dir)
     parsed = lines_ops.parse_csv_lines(lines_ops.drop_header_lines(lines), keep=())
     rows = lines_ops.keep_measurable(parsed, keep=()).withColumn("price_range", price_band("price"))
-    return (
-        band_state(band_contributions(rows))
-        .writeStream.outputMode("update")
-        .foreachBatch(publish_band_report(output_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(**(trigger or AVAILABLE_NOW))
-        .start()
-    )
+    return keep_band_report(band_state(band_contributions(rows)), output_dir, checkpoint_dir, trigger)

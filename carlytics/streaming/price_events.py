@@ -1,35 +1,28 @@
 """The price event feed as a stream: each event passed on once, state merged.
 
-Events arrive as Parquet files in `received_at` order. A stateful operator
-keyed by `event_id` remembers every id ever seen (no watermark, since a
-redelivery may come any time later). The first time an id appears it emits the
-copy to keep: the earliest `received_at`, ties to the least (event_type,
-new_price, source) with NULLs first; later copies are dropped. The memory of
-past ids lives in Spark's state store, so no table of past ids is re-read per
-batch.
-
-Each batch's new events are also merged into a per-listing state table
-(status, current price, last event time, event count) with an idempotent
-merge: a listing row remembers the last batch merged into it, so merging a
-batch again leaves the table unchanged.
+Events have to arrive in `received_at` order: of several copies of an event, the
+one kept is the least of the micro-batch in which its id first appears. An
+aggregation keyed by `event_id` remembers every id ever seen (no watermark, since a
+redelivery may come any time later) with the time of its first micro-batch, and
+later copies are dropped. That memory lives in Spark's state store.
+
+Each batch's new events also go into a per-listing state table (status, current
+price, last event time, event count). Both tables store a batch under its number,
+so a batch that is run again replaces its own rows.
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carlytics.operators import events as ev
-from carlytics.operators.upserts import merge_into
+from carlytics.operators.latest import ordered_row
+from carlytics.operators.upserts import KeyedTable, read_keyed, require_progress
 from carlytics.sources.tables import PRICE_EVENT_SCHEMA
 from carlytics.streaming.listings import AVAILABLE_NOW
 
-EVENT_COLUMNS = ("event_id", "listing_id", "event_type", "new_price", "event_time", "received_at", "source")
-
 
 def read_event_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 100) -> DataFrame:
     return (
@@ -39,74 +32,23 @@ def read_event_stream(spark: SparkSession, source_dir: str, files_per_batch: int
     )
 
 
-# Ship this module's stateful function to Python workers by value, so workers
-# need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _first_copy(key, batches, state):
-    """Per event_id: emit the copy to keep the first time the id is seen, never again.
-
-    Runs in a pandas worker once per event id and micro-batch; the state is one
-    flag per id, so an id seen once is dropped however late it comes back.
-    """
-    import pandas as pd
-
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    order = ["received_at"]
-    for c in ("event_type", "new_price", "source"):
-        rows[f"_{c}_set"] = rows[c].notna()
-        order += [f"_{c}_set", c]
-    rows = rows.sort_values(order, kind="stable", na_position="first")
-    state.update((True,))
-    yield rows.head(1)[list(EVENT_COLUMNS)]
-
-
 def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each event once: its first delivered copy, in the micro-batch where it first appears."""
-    return stream.groupBy("event_id").applyInPandasWithState(
-        _first_copy,
-        outputStructType=PRICE_EVENT_SCHEMA,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf="NoTimeout",
-    )
-
+    """Each event once: its first delivered copy, in the micro-batch where it first appears.
 
-def _merge_rule(batch_id: int):
-    """Per listing: keep a stored row that already holds this batch, else combine.
-
-    Incoming rows carry a NULL `merged_batch`; stored rows carry the last batch
-    merged into them.
+    In a stream the current timestamp is that of the micro-batch, also when the batch
+    is run again. An id whose first timestamp is the current one is therefore new.
     """
-
-    def reduce(rows: DataFrame) -> DataFrame:
-        done = F.col("merged_batch") >= F.lit(batch_id)
-        agg = rows.groupBy("listing_id").agg(
-            F.max(F.when(done, F.struct("last_event", "last_offer", "events", "merged_batch"))).alias("_done"),
-            F.max("last_event").alias("last_event"),
-            F.max("last_offer").alias("last_offer"),
-            F.sum("events").alias("events"),
-        )
-        return agg.select(
-            "listing_id",
-            F.coalesce(F.col("_done.last_event"), F.col("last_event")).alias("last_event"),
-            F.coalesce(F.col("_done.last_offer"), F.col("last_offer")).alias("last_offer"),
-            F.coalesce(F.col("_done.events"), F.col("events")).alias("events"),
-            F.coalesce(F.col("_done.merged_batch"), F.lit(batch_id).cast("bigint")).alias("merged_batch"),
-        )
-
-    return reduce
+    seen = stream.withColumn("_batch", F.current_timestamp()).groupBy("event_id").agg(
+        F.min(ordered_row(stream, "event_id", ev.COPY_ORDER)).alias("_row"),
+        F.min("_batch").alias("_first_batch"),
+    )
+    new = seen.where(F.col("_first_batch") == F.current_timestamp())
+    return new.select(*[F.col(c) if c == "event_id" else F.col("_row")[c].alias(c) for c in stream.columns])
 
 
-def merge_events_into_state(spark: SparkSession, state_dir: str, new_events: DataFrame, batch_id: int) -> None:
-    """Merge deduplicated events of batch `batch_id` into the listing state table."""
-    parts = ev.state_parts(ev.typed_events(new_events)).withColumn("merged_batch", F.lit(None).cast("bigint"))
-    merge_into(spark, state_dir, parts, "listing_id", _merge_rule(batch_id))
+def _as_stored(events: DataFrame) -> DataFrame:
+    """Events are unique across batches, so there is nothing to combine."""
+    return events
 
 
 def stream_price_events(
@@ -118,21 +60,19 @@ def stream_price_events(
     files_per_batch: int = 100,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Pass each event on once to `events_dir`; optionally keep listing state current.
-
-    Output of batch N goes to its own folder `batch=N` and replaces it, so a
-    retried batch rewrites the same rows instead of adding them again.
-    """
+    """Pass each event on once to `events_dir`; optionally keep listing state current."""
+    require_progress(spark, events_dir, checkpoint_dir)
+    events_table = KeyedTable(events_dir, _as_stored)
+    state_table = KeyedTable(state_dir, ev.merge_state_parts) if state_dir else None
 
     def handle(fresh: DataFrame, batch_id: int) -> None:
-        fresh.write.mode("overwrite").parquet(f"{events_dir}/batch={batch_id}")
-        if state_dir:
-            stored = spark.read.parquet(f"{events_dir}/batch={batch_id}")
-            merge_events_into_state(spark, state_dir, stored, batch_id)
+        stored = events_table.merge(fresh, batch_id)
+        if state_table:
+            state_table.merge(ev.state_parts(ev.typed_events(stored)), batch_id)
 
     return (
         first_deliveries(read_event_stream(spark, source_dir, files_per_batch))
-        .writeStream.outputMode("append")
+        .writeStream.outputMode("update")
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or AVAILABLE_NOW))
@@ -142,9 +82,9 @@ def stream_price_events(
 
 def read_events_table(spark: SparkSession, events_dir: str) -> DataFrame:
     """The deduplicated events written by `stream_price_events`."""
-    return spark.read.parquet(events_dir).select(*EVENT_COLUMNS)
+    return read_keyed(spark, events_dir, _as_stored)
 
 
 def read_listing_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The listing state table as status, current price, last event time and count."""
-    return ev.finish_state(spark.read.parquet(state_dir))
+    return ev.finish_state(read_keyed(spark, state_dir, ev.merge_state_parts))

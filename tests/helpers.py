@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("car_listings", "price_events", "dealers", "export_lines", "make_catalog")
+TABLES = ("car_listings", "price_events", "dealers", "dealer_changes", "export_lines", "make_catalog")
 
 
 def norm(v):

@@ -60,6 +60,10 @@ JOBS = {
     "make_catalog_match": report_jobs.make_catalog_match,
     "catalog_make_summary": report_jobs.catalog_make_summary,
     "csv_roundtrip": export_jobs.csv_roundtrip,
+    "relisting_price_change": report_jobs.relisting_price_change,
+    "market_price_check": report_jobs.market_price_check,
+    "sales_ledger": report_jobs.sales_ledger,
+    "listing_dealer_at_scrape": report_jobs.listing_dealer_at_scrape,
 }
 
 

@@ -5,12 +5,15 @@ into a folder, some before a first run and some before a restart.
 """
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from carlytics.operators import cleaning, events, segments, summary, upserts
-from carlytics.sources.tables import PRICE_EVENT_SCHEMA
-from carlytics.streaming import export_files, listings, price_events
+from carlytics import storage
+from carlytics.operators import cleaning, dealer_periods, events, segments, summary, upserts
+from carlytics.sources.tables import DEALER_CHANGE_SCHEMA, PRICE_EVENT_SCHEMA
+from carlytics.streaming import dealers, export_files, listings, price_events
 from tests.fixtures import GOLDEN, raw_frame
 from tests.helpers import assert_same_rows, rows_of
 
@@ -80,14 +83,43 @@ def test_stream_upsert_keeps_latest_and_is_idempotent(spark, scratch):
     _run_twice(spark, scratch, lambda src: listings.stream_current_listings(spark, src, out, ck))
     clean = cleaning.clean_listings(_all_rows(spark), keep=("scraped_at", "ingested_at"))
     expected = rows_of(upserts.current_listings(clean))
-    assert_same_rows(rows_of(upserts.read_keyed(spark, out)), expected)
+    assert_same_rows(rows_of(listings.read_current_listings(spark, out)), expected)
     # Merging an older batch again changes nothing.
-    upserts.merge_into(spark, out, clean.where("listing_id < 5"), "listing_id", upserts.current_listings)
-    assert_same_rows(rows_of(upserts.read_keyed(spark, out)), expected)
-    row1 = [r for r in upserts.read_keyed(spark, out).collect() if r.listing_id == 1][0]
+    upserts.KeyedTable(out, upserts.current_listings).merge(clean.where("listing_id < 5"), 2)
+    assert_same_rows(rows_of(listings.read_current_listings(spark, out)), expected)
+    row1 = [r for r in listings.read_current_listings(spark, out).collect() if r.listing_id == 1][0]
     assert row1.price == 18999.99
 
 
+def _largest(rows):
+    return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+
+def test_keyed_table_combines_batches_and_survives_a_stop(spark, scratch):
+    table = upserts.KeyedTable(scratch + "/table", _largest)
+    for batch in range(18):
+        table.merge(spark.createDataFrame([(0, batch), (batch, batch)], "k int, v int"), batch)
+    expected = {0: 17, **{b: b for b in range(1, 18)}}
+    assert dict(upserts.read_keyed(spark, table.path, _largest).collect()) == expected
+    folders = storage.complete_folders(spark, table.path)
+    assert "batches-0-7" in folders and "batches-0-0" not in folders
+    # A batch that stopped while it was written is not read, and running it again completes it.
+    spark.createDataFrame([(99, 99)], "k int, v int").write.parquet(table.path + "/batches-18-18")
+    os.remove(table.path + "/batches-18-18/_SUCCESS")
+    assert dict(upserts.read_keyed(spark, table.path, _largest).collect()) == expected
+    for _ in range(2):
+        upserts.KeyedTable(table.path, _largest).merge(spark.createDataFrame([(5, 50)], "k int, v int"), 18)
+        assert dict(upserts.read_keyed(spark, table.path, _largest).collect()) == expected | {5: 50}
+
+
+def test_new_checkpoint_over_kept_output_is_refused(spark, scratch):
+    src, out = scratch + "/arrivals", scratch + "/table"
+    _write(spark, GOLDEN, src, dt.datetime(2024, 3, 1))
+    listings.finish(listings.stream_current_listings(spark, src, out, scratch + "/ck"))
+    with pytest.raises(ValueError, match="earlier stream"):
+        listings.stream_current_listings(spark, src, out, scratch + "/other")
+
+
 def _events(rows):
     base = dt.datetime(2024, 5, 1)
     out = []
@@ -124,10 +156,47 @@ def test_event_stream_dedup_and_state(spark, scratch):
     assert_same_rows(rows_of(price_events.read_listing_state(spark, state)), expected)
     got = {r.listing_id: (r.status, r.current_price, r.events) for r in price_events.read_listing_state(spark, state).collect()}
     assert got == {100: ("delisted", 18000.0, 3), 200: ("sold", None, 1), 300: ("active", 8500.0, 2)}
-    # Merging a batch a second time leaves the state unchanged.
-    again = spark.read.parquet(out + "/batch=1")
-    price_events.merge_events_into_state(spark, state, again, 1)
-    assert_same_rows(rows_of(price_events.read_listing_state(spark, state)), expected)
+
+
+def test_event_copies_in_several_files_of_one_batch(spark, scratch):
+    # The copy received first stands in the file written last.
+    src, out = scratch + "/src", scratch + "/events"
+    for hour in (9, 2):
+        rows = _events([(1, 100, "sold", None, 1, hour, "web")])
+        spark.createDataFrame(rows, PRICE_EVENT_SCHEMA).write.mode("append").parquet(src)
+    listings.finish(price_events.stream_price_events(spark, src, out, scratch + "/ck"))
+    assert [r.received_at.hour for r in price_events.read_events_table(spark, out).collect()] == [2]
+
+
+# change_id, dealer_id, name, city, state, rating, day of change, day received (made-up dealers)
+CHANGES = [
+    (1, 7, "Oak Cars", "Austin", "TX", 4.0, 1, 1),
+    (2, 7, "Oak Cars", "Austin", "TX", 4.0, 3, 3),
+    (4, 7, "Oak Cars", "Austin", "TX", None, 5, 5),
+    (5, 7, "Oak Cars", "Austin", "TX", 4.0, 9, 9),
+    (6, 8, "Elm Cars", "Boston", "MA", None, 2, 9),
+    (3, 7, "Oak Autos", "Austin", "TX", 4.0, 2, 10),
+    (7, 8, "Elm Motors", "Boston", "MA", None, 2, 11),
+]
+
+
+def test_dealer_history_places_late_changes(spark, scratch):
+    def day(n):
+        return dt.datetime(2024, 1, n)
+
+    rows = [(*r[:6], day(r[6]), day(r[7])) for r in CHANGES]
+    src, out, ck = scratch + "/src", scratch + "/out", scratch + "/ck"
+    for part in (rows[:5], rows[5:]):
+        spark.createDataFrame(part, DEALER_CHANGE_SCHEMA).write.mode("append").parquet(src)
+        listings.finish(dealers.stream_dealer_changes(spark, src, out, ck))
+    history = dealers.read_dealer_history(spark, out)
+    assert sorted((r.dealer_id, r.valid_from.day, r.valid_to and r.valid_to.day, r.dealer_name, r.rating) for r in history.collect()) == [
+        (7, 1, 2, "Oak Cars", 4.0), (7, 2, 3, "Oak Autos", 4.0), (7, 3, 5, "Oak Cars", 4.0),
+        (7, 5, 9, "Oak Cars", None), (7, 9, None, "Oak Cars", 4.0), (8, 2, None, "Elm Motors", None),
+    ]
+    scrapes = spark.createDataFrame([(1, 7, day(2)), (2, 8, day(1)), (3, None, day(4)), (4, 7, day(20))], "id int, dealer_id bigint, at timestamp_ntz")
+    found = dealer_periods.with_dealer_state(scrapes, history, "at")
+    assert {r.id: r.dealer_name for r in found.collect()} == {1: "Oak Autos", 2: None, 3: None, 4: "Oak Cars"}
 
 
 def test_export_file_stream_reads_each_file_once(spark, scratch):
