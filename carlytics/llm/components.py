@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -18,8 +18,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     before = None
     while True:
-        links = _small_star(_large_star(links)).checkpoint()
-        after = _digest(links)
+        digest = Observation()
+        mixed = F.xxhash64("a", "b")
+        links = (
+            _small_star(_large_star(links))
+            .observe(
+                digest,
+                F.count("*").alias("links"),
+                F.bit_xor(mixed).alias("mixed"),
+                F.sum(mixed % 1_000_003).alias("total"),
+            )
+            .checkpoint()
+        )
+        after = digest.get
         if after == before:
             break
         before = after
@@ -29,11 +40,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
 
 
-def _digest(links: DataFrame) -> tuple:
-    mixed = F.xxhash64("a", "b")
-    return tuple(links.agg(F.count("*"), F.bit_xor(mixed), F.sum(mixed % 1_000_003)).first())
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))

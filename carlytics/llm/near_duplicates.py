@@ -183,7 +183,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = _confirmed(to_pivot, sets, percent).checkpoint()
     roots = connected_components(links)
     rest = _confirmed(_across_components(members, roots, sets, percent).join(to_pivot, ["a", "b"], "left_anti"), sets, percent)
-    roots = connected_components(links.unionByName(rest))
+    found = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    roots = connected_components(found.unionByName(rest))
 
     named = classes.select("set_id", "first_id").join(roots, F.col("set_id") == F.col("node"))
     names = named.groupBy("root").agg(F.min("first_id").alias("linked_id"))
