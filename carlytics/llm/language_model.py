@@ -4,7 +4,7 @@ Every training text is counted. The most frequent words are the tokens of a
 recurrent model; all others share one token, under which a word is as probable as
 its count among them says, so that every text has a probability. The tasks train
 copies of the model side by side on their own documents, and the copies are
-averaged after each round.
+averaged after each round. Each document takes part in one of the rounds.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ MODEL_WORDS = 4094  # with the end and the shared token, 64 classes of 64
 FREQUENT_WORDS = 100_000  # words whose counts every task holds
 SHARED = 1  # token of all words that the recurrent model does not tell apart
 ROUNDS = 3
-TRAINED_SHARE = 0.02  # of the training documents, in each round
 COUNTED = 300_000  # distinct words a task holds while it counts
 GROUP_TOKENS = 1_500_000
 
@@ -75,8 +74,8 @@ class _Tokens:
         return np.append(np.where(places < self.n_tokens, places, SHARED), END)
 
 
-def _train(docs: DataFrame, model: RecurrentModel, tokens, rounds: int, share: float) -> None:
-    """Train `model` in place on `share` of `docs` in each round."""
+def _train(docs: DataFrame, model: RecurrentModel, tokens, rounds: int) -> None:
+    """Train `model` in place on all of `docs`, dealt out over the rounds."""
     context = docs.sparkSession.sparkContext
     for number in range(rounds):
         start = context.broadcast(model.packed())
@@ -93,11 +92,11 @@ def _train(docs: DataFrame, model: RecurrentModel, tokens, rounds: int, share: f
                 packed = (own.packed() * np.float32(seen)).tobytes()
                 yield pa.RecordBatch.from_arrays([pa.array([packed], pa.binary()), pa.array([seen], pa.int64())], ["w", "n"])
 
-        draw = F.pmod(F.xxhash64(F.lit(number), "doc_id", "text"), F.lit(1_000_000)) < round(share * 1_000_000)
-        copies = docs.where(draw).select("text").mapInArrow(trained, "w binary, n bigint").rdd
+        own_round = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(rounds)) == number)
+        copies = own_round.select("text").mapInArrow(trained, "w binary, n bigint").rdd
         # Copies are added up in steps on the executors; the driver gets the last few sums.
         sums = copies.map(lambda r: (np.frombuffer(r.w, np.float32), r.n))
-        total = sums.treeReduce(_added) if not docs.where(draw).isEmpty() else None
+        total = sums.treeReduce(_added) if not own_round.isEmpty() else None
         if total:
             model.unpack(total[0] / total[1])
         start.unpersist()
@@ -108,7 +107,7 @@ def _added(a: tuple[np.ndarray, int], b: tuple[np.ndarray, int]) -> tuple[np.nda
 
 
 def score_documents(
-    docs: DataFrame, training: DataFrame, rounds: int = ROUNDS, share: float = TRAINED_SHARE, model_words: int = MODEL_WORDS
+    docs: DataFrame, training: DataFrame, rounds: int = ROUNDS, model_words: int = MODEL_WORDS
 ) -> DataFrame:
     """Score the whole texts of `docs` by what the texts of `training` teach.
 
@@ -131,7 +130,7 @@ def score_documents(
     context = docs.sparkSession.sparkContext
     tokens = context.broadcast(table)
     model = RecurrentModel(np.array([ends, rest, *of_model], float))
-    _train(training, model, tokens, rounds, share)
+    _train(training, model, tokens, rounds)
     trained = context.broadcast(model.packed())
 
     @F.arrow_udf("struct<n_tokens: bigint, n_frequent: bigint, logs: double, shared_logs: double, modelled: double, others: string>")

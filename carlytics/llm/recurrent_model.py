@@ -120,11 +120,14 @@ class RecurrentModel:
         """One pass of truncated backpropagation through documents laid end to end.
 
         The row is cut into parallel streams. Their state passes from window to
-        window, while gradients stop at the start of a window.
+        window, while gradients stop at the start of a window. The last stream is
+        filled up from the start of the row, so that no token is left out.
         """
-        steps = (len(tokens) - 1) // STREAMS
-        if steps < 1:
+        if len(tokens) < 2:
             return
+        steps = -(-(len(tokens) - 1) // STREAMS)
+        missing = steps * STREAMS + 1 - len(tokens)
+        tokens = np.concatenate([tokens, np.resize(tokens[1:], missing)])
         given = tokens[: steps * STREAMS].reshape(STREAMS, steps).T
         wanted = tokens[1 : steps * STREAMS + 1].reshape(STREAMS, steps).T
         squares = {name: np.full_like(w, 1e-2) for name, w in self.weights.items()}
@@ -147,13 +150,22 @@ class RecurrentModel:
         n, (classes, own) = len(targets), np.divmod(targets, CLASS_SIZE)
         of_class = _softmax(flat @ w["class"] + w["class_bias"])
         of_class[np.arange(n), classes] -= 1
-        used, at = np.unique(classes, return_inverse=True)
-        token = w["token"][used]
-        of_token = _softmax(np.einsum("nh,nkh->nk", flat, token[at]) + w["token_bias"][classes])
-        of_token[np.arange(n), own] -= 1
-        back = of_class @ w["class"].T + np.einsum("nk,nkh->nh", of_token, token[at])
-        member = (at == np.arange(len(used))[:, None]).astype(np.float32)
-        spread = (member @ (of_token[:, :, None] * flat[:, None, :]).reshape(n, -1)).reshape(token.shape)
+        # Tokens of one class lie side by side, so that each class takes one small product.
+        order = np.argsort(classes, kind="stable")
+        used, starts = np.unique(classes[order], return_index=True)
+        parts = [slice(a, b) for a, b in zip(starts, [*starts[1:], n], strict=True)]
+        token, sorted_states = w["token"][used], flat[order]
+        of_token = np.empty((n, CLASS_SIZE), flat.dtype)
+        for weights, part in zip(token, parts, strict=True):
+            np.matmul(sorted_states[part], weights.T, out=of_token[part])
+        of_token = _softmax(of_token + w["token_bias"][classes[order]])
+        of_token[np.arange(n), own[order]] -= 1
+        sorted_back, spread = np.empty_like(flat), np.empty_like(token)
+        for i, part in enumerate(parts):
+            np.matmul(of_token[part], token[i], out=sorted_back[part])
+            np.matmul(of_token[part].T, sorted_states[part], out=spread[i])
+        back = of_class @ w["class"].T
+        back[order] += sorted_back
         gates, inner_weights = np.zeros_like(w["gates"]), np.zeros_like(w["state"])
         inputs = np.zeros((len(given), STREAMS, 3 * HIDDEN), np.float32)
         later = np.zeros_like(state)
@@ -170,8 +182,9 @@ class RecurrentModel:
             inner_weights += before.T @ (d_new * reset)
             later = change * keep + d_gates @ w["gates"].T + (d_new * reset) @ w["state"].T
             later *= (tokens != END)[:, None]
-        read, place = np.unique(given.ravel(), return_inverse=True)
-        by_token = (place == np.arange(len(read))[:, None]).astype(np.float32) @ inputs.reshape(n, -1)
+        order = np.argsort(given.ravel(), kind="stable")
+        read, firsts = np.unique(given.ravel()[order], return_index=True)
+        by_token = np.add.reduceat(inputs.reshape(n, -1)[order], firsts)
         every = slice(None)
         return {
             "input": (read, by_token / STREAMS),
@@ -180,5 +193,5 @@ class RecurrentModel:
             "class": (every, flat.T @ of_class / STREAMS),
             "class_bias": (every, of_class.sum(axis=0) / STREAMS),
             "token": (used, spread / STREAMS),
-            "token_bias": (used, member @ of_token / STREAMS),
+            "token_bias": (used, np.add.reduceat(of_token, starts) / STREAMS),
         }, state

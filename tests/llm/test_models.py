@@ -125,7 +125,7 @@ def test_likelihoods(spark):
     texts = odd_texts() + [" ".join(f"{kind}{w}" for w in sentence(rng, 60, 40)) for kind in ("a", "b") * 60]
     docs = table(spark, texts)
     training = docs.where("doc_id % 4 > 0")
-    rows = score_documents(docs, training, share=1.0, model_words=50).collect()
+    rows = score_documents(docs, training, model_words=50).collect()
     words = [[*SPACED.findall((t or "").translate(LOWER)), ""] for t in texts]
     counts = Counter(w for i, own in enumerate(words) if i % 4 for w in own)
     total, distinct = sum(counts.values()), len(counts)
@@ -137,3 +137,11 @@ def test_likelihoods(spark):
     held_out = [r for r in rows if r.doc_id % 4 == 0 and r.doc_id > 8]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
     assert score_documents(docs.limit(0), training.limit(0)).count() == 0
+
+
+def test_all_training_documents_teach_word_order(spark):
+    """Each word here is certain after the one before, which counts alone cannot tell."""
+    texts = [" ".join(f"w{(start + i) % 20}" for i in range(100)) for start in range(300)]
+    docs = table(spark, texts)
+    rows = score_documents(docs.where("doc_id % 10 = 0"), docs.where("doc_id % 10 > 0")).collect()
+    assert sum(r.score for r in rows) > 0.5 * sum(r.base_score for r in rows)
