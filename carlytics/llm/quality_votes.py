@@ -1,16 +1,17 @@
 """Quality filter that weighs rules by how reliable they prove to be.
 
 Each rule looks at one property of a text and votes good or bad, or abstains.
-No rule alone decides. Expectation-maximisation over the votes of all documents
-estimates how often each vote is cast for good and for bad texts, and so how
-probable it is that a text with given votes is good. Only counts of vote
+Bad texts of different kinds share few votes, so there is one kind for each rule
+beside the good texts. Expectation-maximisation over the votes of all documents
+estimates how often each vote is cast for good texts and for each kind, and so how
+probable it is that a text with given votes is good. A vote for bad counts little
+where the other votes do not fit the kind that it points to. Only counts of vote
 combinations enter it, at most 3^rules of them whatever the number of documents.
 """
 
 from __future__ import annotations
 
-from math import log
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from carlytics.llm.words import SPACES, UPPER
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
 ROUNDS = 60
-LEAST_EVIDENCE = 500.0  # a vote for bad is at least so many times as likely for a bad text
+MISTAKEN = 0.1  # share of the votes for bad that are taken as mistakes at first
 
 GOOD, ABSTAIN, BAD = 0, 1, 2
 
@@ -122,62 +123,48 @@ def quality_probability(rows: DataFrame, votes: list[Column]) -> DataFrame:
     """`rows` with `quality`, the probability that a row with these votes is good.
 
     `votes` holds a column of GOOD, ABSTAIN or BAD for each rule. An empty table
-    gives no rows. `rows` must not have a column `quality` or `votes` of its own.
+    gives no rows. `rows` must not have a column `quality` of its own.
     """
-    cast = [(F.lit(3 * rule) + vote).alias(f"v{rule}") for rule, vote in enumerate(votes)]
-    always = F.lit(3 * len(votes))  # its weight is the log-odds of good over bad texts
-    voted = rows.withColumn("votes", F.array(*cast, always))
-    combinations = voted.groupBy("votes").agg(F.count("*").cast("double").alias("n"))
-    known = combinations.agg(F.collect_list(F.struct("votes", "n")).alias("known"))
-    start = F.array(*[F.lit(w) for _ in votes for w in (0.5, 0.0, -5.0)], F.lit(1.0))
-    weights = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, lambda w, _: _improved(w, F.col("known"), len(votes)))
-    # Each of the few combinations gets its probability, which rows then look up.
-    answers = (
-        known.select("known", weights.alias("weights"))
-        .select("weights", F.explode("known").alias("one"))
-        .select(F.col("one.votes").alias("votes"), _probability(F.col("one.votes"), F.col("weights")).alias("quality"))
-    )
-    return voted.join(answers, "votes").drop("votes")
+    names = [f"v{rule}" for rule in range(len(votes))]
+    cast = rows.select(*[vote.alias(name) for name, vote in zip(names, votes, strict=True)])
+    counts = [tuple(c) for c in cast.groupBy(*names).count().collect()]
+    if not counts:
+        return rows.withColumn("quality", F.lit(None).cast("double"))
+    logs, shares = vote_weights(np.array(counts))
 
+    def weight(kind: int) -> Column:
+        total = F.lit(float(shares[kind]))
+        for rule, vote in enumerate(votes):
+            total += F.get(F.array(*[F.lit(float(x)) for x in logs[kind, rule]]), vote)
+        return total
 
-def _probability(votes: Column, weights: Column) -> Column:
-    odds = F.aggregate(votes, F.lit(0.0), lambda total, vote: total + F.get(weights, vote))
-    return 1 / (1 + F.exp(-odds))
+    good, *bad = [weight(kind) for kind in range(len(votes) + 1)]
+    odds = _let(good, lambda own: sum((F.exp(other - own) for other in bad), F.lit(0.0)))
+    return rows.withColumn("quality", 1 / (1 + odds))
 
 
-def _improved(weights: Column, known: Column, rules: int) -> Column:
-    """Weights of one more round, from the shares of each vote among good and among bad texts.
+def vote_weights(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Logarithms of how often each vote is cast, by kind of text and rule, and of the shares of the kinds.
 
-    How often a rule abstains is part of it. Bad texts of different kinds share no
-    votes, and the rounds would count all but one kind as good; the least evidence
-    of a vote for bad prevents that.
+    Good texts are the first kind, and each rule has a kind of bad ones. A row of
+    `counts` is a combination of votes and the number of texts that have it.
     """
-
-    def shared(one: Column) -> Column:
-        good = _probability(one["votes"], weights)
-        return F.struct(one["votes"].alias("votes"), (one["n"] * good).alias("good"), (one["n"] * (1 - good)).alias("bad"))
-
-    def cast(parts: Column, vote: Column) -> Column:
-        own = F.filter(parts, lambda part: F.array_contains(part["votes"], vote))
-        good = F.aggregate(own, F.lit(1.0), lambda total, part: total + part["good"])
-        bad = F.aggregate(own, F.lit(1.0), lambda total, part: total + part["bad"])
-        return F.struct(good.alias("good"), bad.alias("bad"))
-
-    def weight(totals: Column, own: Column, vote: Column) -> Column:
-        every, kind = F.get(totals, F.lit(3 * rules)), vote % 3
-        ratio = F.log(own["good"] / every["good"]) - F.log(own["bad"] / every["bad"])
-        return (
-            F.when(vote == 3 * rules, F.log(own["good"] / own["bad"]))
-            .when(kind == GOOD, F.greatest(ratio, F.lit(0.0)))
-            .when(kind == BAD, F.least(ratio, F.lit(-log(LEAST_EVIDENCE))))
-            .otherwise(ratio)
-        )
-
-    def relative(parts: Column) -> Column:
-        totals = F.transform(F.sequence(F.lit(0), F.lit(3 * rules)), lambda vote: cast(parts, vote))
-        return _let(totals, lambda all_of: F.transform(all_of, lambda own, vote: weight(all_of, own, vote)))
-
-    return F.coalesce(_let(F.transform(known, shared), relative), weights)
+    votes, n = counts[:, :-1], counts[:, -1:]
+    cast, bad = np.eye(3)[votes], votes == BAD
+    any_bad = bad.any(axis=1, keepdims=True)
+    # At first a text is of the kind of every rule that votes against it.
+    each = n * np.hstack([np.where(any_bad, MISTAKEN, 1.0), (1 - MISTAKEN) * bad])
+    start = np.einsum("ck,crv->krv", each, cast) + 0.01
+    start /= start.sum(axis=2, keepdims=True)
+    for _ in range(ROUNDS):
+        # The start counts as one more text of each kind, so that no vote becomes impossible.
+        totals = each.sum(axis=0) + 1
+        logs = np.log((np.einsum("ck,crv->krv", each, cast) + start) / totals[:, None, None])
+        shares = np.log(totals / totals.sum())
+        each = np.einsum("crv,krv->ck", cast, logs) + shares
+        each = np.exp(each - each.max(axis=1, keepdims=True))
+        each *= n / each.sum(axis=1, keepdims=True)
+    return logs, shares
 
 
 def filter_quality(docs: DataFrame) -> DataFrame:

@@ -101,6 +101,19 @@ def test_quality(spark):
     assert [rows[i].kept for i in range(first, len(texts))] == [True] * 80 + [False] * 5
 
 
+def test_a_vote_of_an_unreliable_rule_does_not_reject_a_text(spark):
+    """Repeated lines are a sign of bad texts only together with repeated passages."""
+    rng = random.Random(12)
+    lines = [[" ".join(w.replace("w", "word") for w in sentence(rng, 30, 90_000)) for _ in range(3)] for _ in range(300)]
+    good = ["\n".join(own) for own in lines]
+    repeated = ["\n".join([own[0]] * 4) for own in lines[:60]]
+    repeated += [text.upper() for text in repeated]
+    refrains = ["\n".join(["so it goes", own[0], "so it goes", own[1], "so it goes"]) for own in lines[:3]]
+    rows = {r.doc_id: r for r in filter_quality(table(spark, refrains + good + repeated)).collect()}
+    assert all(rows[i].n_dup_lines * 10 > 3 * rows[i].n_lines for i in range(3))
+    assert [rows[i].kept for i in range(len(rows))] == [True] * 303 + [False] * 120
+
+
 def test_empty_tables(spark):
     assert drop_shared_lines(table(spark, [])).count() == 0
     assert filter_quality(table(spark, [])).count() == 0
