@@ -95,7 +95,7 @@ class LanguageModel:
             return model
         for group in groups:
             for words in group:
-                for word in words[:2000]:
+                for word in dict.fromkeys(words):
                     for feature in features(word):
                         model.ids.setdefault(feature, len(model.ids) + 1)
         n_labels = len(model.languages)

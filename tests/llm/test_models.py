@@ -71,6 +71,13 @@ def test_languages_on_held_out_texts(spark):
     assert odd.select(language(spark, LanguageModel([]), F.col("text")).alias("f")).first().f.lang == "und"
 
 
+def test_languages_learn_from_the_end_of_long_texts():
+    rng = random.Random(5)
+    texts = [("12 ba " * 2500 + spoken(rng, endings, 5000), lang) for lang, endings in (("aa", ["ing", "ly"]), ("bb", ["ung", "sch"]))]
+    scores = LanguageModel.fit(texts).word_scores([b"koing", b"lisch"])
+    assert scores[0, 0] > scores[0, 1] and scores[1, 1] > scores[1, 0]
+
+
 def test_chat_log_folds_to_final_messages(spark):
     # Made-up log of one conversation, with control strings in its texts.
     log = [
