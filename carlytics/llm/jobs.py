@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carlytics.llm.contamination import contamination, is_contaminated
+from carlytics.llm.filter_audit import audit_filters
 from carlytics.llm.language_id import fit_languages, language
 from carlytics.llm.language_model import score_documents
 from carlytics.llm.line_dedup import drop_shared_lines
 from carlytics.llm.near_duplicates import near_duplicates
+from carlytics.llm.packing import pack_documents
 from carlytics.llm.pieces import PieceCodec
 from carlytics.llm.quality_votes import filter_quality
 from carlytics.llm.sharding import shard_documents
@@ -19,6 +21,7 @@ from carlytics.llm.url_rules import judge_urls
 from carlytics.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 # Host, path and verdict of the URL rules.
 URL_RULES = (
@@ -112,3 +115,14 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = id_remainder(F.col("doc_id"), 7) == 2
     scored = score_documents(docs, docs.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order they could run in."""
+    return audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every token of all documents in training sequences of 4,096 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer)
