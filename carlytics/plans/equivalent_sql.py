@@ -478,7 +478,7 @@ _PARSED_LINES = f"""parsed AS (
     nullif(fields[4], '') AS year, nullif(fields[5], '') AS city, nullif(fields[6], '') AS daysonmarket,
     nullif(fields[7], '') AS description
   FROM (SELECT line_id, file_name, line_no,
-               list_transform(CASE WHEN value = '' THEN [''] ELSE {_FIELDS} END,
+               list_transform(CASE WHEN value = '' THEN []::VARCHAR[] ELSE {_FIELDS} END,
                               lambda f: {_UNQUOTE}) AS fields
         FROM export_lines
         WHERE value <> 'make_name,model_name,price,year,city,daysonmarket,description') x

@@ -45,9 +45,9 @@ def _unquote(field: Column) -> Column:
 
 
 def split_fields(value: Column) -> Column:
-    """The fields of one CSV line as an array of text (a blank line has one)."""
+    """The fields of one CSV line as an array of text; an empty line has none, a line of white space one."""
     raw = F.regexp_extract_all(value, F.lit(_FIELD), 0)
-    raw = F.when(value == "", F.array(F.lit(""))).otherwise(raw)
+    raw = F.when(value == "", F.array().cast("array<string>")).otherwise(raw)
     return F.transform(raw, _unquote)
 
 

@@ -15,8 +15,6 @@ NUMBER = re.compile(r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
 
 
 def py_fields(value):
-    if value == "":
-        return [""]
     return next(csv.reader([value]))
 
 
@@ -48,6 +46,13 @@ def test_quote_rules(spark):
     assert got == [py_fields(v) for v in values]
 
 
+def test_field_count_of_blank_lines(spark):
+    lines = spark.createDataFrame([(1, ""), (2, " "), (3, "\t "), (4, ","), (5, '""')], "line_id long, value string")
+    parsed = {r.line_id: r for r in L.parse_csv_lines(lines).collect()}
+    assert {i: r.n_fields for i, r in parsed.items()} == {1: 0, 2: 1, 3: 1, 4: 2, 5: 1}
+    assert [parsed[i].make_name for i in range(1, 6)] == [None, " ", "\t ", None, None]
+
+
 def _python_report(values):
     groups = defaultdict(lambda: [0, 0.0, Counter()])
     for v in values:
