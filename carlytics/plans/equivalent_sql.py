@@ -598,6 +598,88 @@ WHERE s.kind = 'sold'
 QUALIFY row_number() OVER (PARTITION BY s.event_id
   ORDER BY p.at DESC NULLS LAST, p.is_event DESC, p.event_id DESC, p.ingested_at DESC, p.price) = 1"""
 
+DAILY_STOCK_BY_MAKE_SQL = f"""WITH {_DEDUP_EVENTS}, {_TYPED_EVENTS},
+shows AS (
+  SELECT listing_id, event_time AS shown_at, 1 AS is_event, event_id, kind IN ('price_change', 'relisted') AS offered FROM typed
+  UNION ALL
+  SELECT listing_id, scraped_at, 0, 0, TRUE FROM car_listings
+), periods AS (
+  SELECT listing_id, offered, CAST(shown_at AS DATE) AS first_day,
+    CAST(lead(shown_at) OVER (PARTITION BY listing_id ORDER BY shown_at, is_event, event_id) AS DATE) AS next_day
+  FROM shows
+), days AS (
+  SELECT CAST(unnest(generate_series((SELECT MIN(first_day) FROM periods), MAX(scraped_at), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM car_listings
+)
+SELECT day, make_name, COUNT(*) AS listings
+FROM days JOIN periods ON first_day <= day AND (next_day IS NULL OR day < next_day)
+JOIN ({CURRENT_LISTINGS_SQL}) c USING (listing_id)
+WHERE offered GROUP BY day, make_name"""
+
+MONTHLY_PRICE_INDEX_SQL = _with_clean(
+    """, cells AS (
+  SELECT CAST(date_trunc('month', scraped_at) AS DATE) AS month, make_name, model_name, year, COUNT(*) AS n, AVG(price) AS mean
+  FROM clean WHERE price IS NOT NULL AND year IS NOT NULL GROUP BY 1, 2, 3, 4
+), months AS (
+  SELECT month, CAST(SUM(n) AS BIGINT) AS listings, lag(month) OVER (ORDER BY month) AS before FROM cells GROUP BY month
+), ratios AS (
+  SELECT m.month, m.listings, COUNT(old.n) AS matched_cells,
+    SUM(old.n * new.mean) FILTER (WHERE old.n IS NOT NULL) / nullif(SUM(old.n * old.mean), 0) AS month_ratio
+  FROM months m JOIN cells new ON new.month = m.month
+  LEFT JOIN cells old ON old.month = m.before AND old.make_name = new.make_name AND old.model_name = new.model_name
+    AND old.year = new.year
+  GROUP BY m.month, m.listings
+)
+SELECT *, 100 * coalesce(product(month_ratio) OVER (ORDER BY month), 1) AS price_index FROM ratios"""
+)
+
+LISTING_PRICE_CUBE_SQL = _with_clean(
+    f"""SELECT GROUPING(make_name) = 0 AS by_make, GROUPING(model_name) = 0 AS by_model, GROUPING(city) = 0 AS by_city,
+  GROUPING(year) = 0 AS by_year, make_name, model_name, city, year, COUNT(*) AS total_cars,
+  MIN(price) AS min_price, MAX(price) AS max_price,
+  {_mean_cents('SUM(CAST(price AS DECIMAL(26,6)))', 'COUNT(price)')} AS avg_price
+FROM clean
+GROUP BY GROUPING SETS ((), (make_name), (make_name, model_name)), GROUPING SETS ((), (city)), GROUPING SETS ((), (year))"""
+)
+
+MAKE_DISTINCTIVE_WORDS_SQL = f"""WITH {_CATALOG_KEYS},
+cars AS (
+  SELECT listing_id, make_id, catalog_make, list_distinct({_WORDS}) AS words FROM ({CURRENT_LISTINGS_SQL}) c
+  JOIN names ON lower({_STRIP}) = match_key
+),
+makes AS (SELECT make_id, catalog_make, COUNT(*) AS n, (SELECT COUNT(*) FROM cars) - COUNT(*) AS others FROM cars GROUP BY 1, 2),
+used AS (SELECT make_id, word, COUNT(*) AS a FROM (SELECT make_id, unnest(words) AS word FROM cars) u GROUP BY 1, 2),
+compared AS (SELECT *, SUM(a) OVER (PARTITION BY word) - a AS b FROM used JOIN makes USING (make_id))
+SELECT make_id, catalog_make, CAST(row_number() OVER (PARTITION BY make_id ORDER BY lead DESC, word) AS INTEGER) AS rank, word,
+  a AS listings, a / n AS share, CASE WHEN others = 0 THEN 0 ELSE b / others END AS other_share
+FROM (SELECT *, CASE WHEN others = 0 THEN a ELSE CAST(a AS HUGEINT) * others - CAST(b AS HUGEINT) * n END AS lead FROM compared) l
+WHERE lead > 0
+QUALIFY row_number() OVER (PARTITION BY make_id ORDER BY lead DESC, word) <= 10"""
+
+# The distance in DuckDB counts bytes, so letters are compared one by one here.
+MAKE_SPELLING_SUGGESTIONS_SQL = r"""WITH RECURSIVE names AS (
+  SELECT make_id, make_name AS catalog_make, lower(unnest(list_prepend(make_name, aliases))) AS name FROM make_catalog
+), spellings AS (
+  SELECT make_name AS raw_make, COUNT(*) AS rows, lower(regexp_replace(make_name, '^\s+|\s+$', '', 'g')) AS typed
+  FROM car_listings WHERE make_name NOT IN ('None', 'NULL', '') GROUP BY make_name
+), unknown AS (SELECT * FROM spellings WHERE typed NOT IN (SELECT name FROM names)),
+-- Rows of the usual table of distances: entry j is that of the first i - 1 letters typed to the first j - 1 of the name.
+distances AS (
+  SELECT typed, name, 0 AS i, range(length(name) + 1) AS costs
+  FROM (SELECT DISTINCT typed, name FROM unknown, names WHERE abs(length(typed) - length(name)) <= 2) pairs
+  UNION ALL
+  SELECT typed, name, i + 1, list_reduce(
+      list_prepend([i + 1], list_transform(range(1, length(name) + 1), lambda j: [least(
+        costs[j + 1] + 1, costs[j] + CASE WHEN typed[i + 1] = name[j] THEN 0 ELSE 1 END)])),
+      lambda done, cost: list_append(done, least(cost[1], done[-1] + 1)))
+  FROM distances WHERE i < length(typed)
+), closest AS (
+  SELECT typed, min((costs[-1], make_id, catalog_make)) AS best
+  FROM distances JOIN names USING (name) WHERE i = length(typed) AND costs[-1] <= 2 GROUP BY typed
+)
+SELECT raw_make, rows, best[2] AS make_id, best[3] AS catalog_make, CAST(best[1] AS INTEGER) AS edits
+FROM unknown LEFT JOIN closest USING (typed)"""
+
 QUERIES = {
     "clean_listings": CLEAN_LISTINGS_SQL,
     "make_model_summary": MAKE_MODEL_SUMMARY_SQL,
@@ -661,4 +743,9 @@ QUERIES = {
     "sales_ledger": SALES_LEDGER_SQL,
     "dealer_history": DEALER_HISTORY_SQL,
     "listing_dealer_at_scrape": LISTING_DEALER_AT_SCRAPE_SQL,
+    "daily_stock_by_make": DAILY_STOCK_BY_MAKE_SQL,
+    "monthly_price_index": MONTHLY_PRICE_INDEX_SQL,
+    "listing_price_cube": LISTING_PRICE_CUBE_SQL,
+    "make_distinctive_words": MAKE_DISTINCTIVE_WORDS_SQL,
+    "make_spelling_suggestions": MAKE_SPELLING_SUGGESTIONS_SQL,
 }

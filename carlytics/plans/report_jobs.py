@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carlytics.functions.columns import micros_between
-from carlytics.operators import cities, dealer_periods, dimensions, estimator, events, latest, prices, sampling, segments, statistics, summary, vehicles
+from carlytics.operators import cities, dealer_periods, dimensions, estimator, events, latest, make_words, price_cube, price_index
+from carlytics.operators import prices, sampling, segments, spelling, statistics, stock, summary, vehicles
 from carlytics.operators.upserts import current_listings
 from carlytics.plans.cleaning_jobs import clean_listings, raw_listings
 from carlytics.sources.parquet_files import write_parquet
@@ -308,3 +309,30 @@ def listing_dealer_at_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
     scrapes = clean.select("listing_id", "scraped_at", "make_name", "model_name", "price", "dealer_id")
     periods = dealer_periods.dealer_periods(read_table(spark, data_dir, "dealer_changes"))
     return dealer_periods.with_dealer_state(scrapes, periods, "scraped_at")
+
+
+def daily_stock_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings of each make on offer at the end of every calendar day."""
+    return stock.daily_stock(
+        deduplicated_events(spark, data_dir), raw_listings(spark, data_dir), current_clean_listings(spark, data_dir)
+    )
+
+
+def monthly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index of asking prices by month, comparing only kinds of cars offered in both months."""
+    return price_index.monthly_price_index(clean_listings(spark, data_dir, keep=("scraped_at",)))
+
+
+def listing_price_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and prices of the clean listings by make, model, city and year, with all subtotals."""
+    return price_cube.listing_price_cube(clean_listings(spark, data_dir))
+
+
+def make_distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten description words that most set each catalog make apart from all others."""
+    return make_words.make_distinctive_words(current_clean_listings(spark, data_dir), read_table(spark, data_dir, "make_catalog"))
+
+
+def make_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog make that each unmatched make spelling probably means."""
+    return spelling.make_spelling_suggestions(raw_listings(spark, data_dir), read_table(spark, data_dir, "make_catalog"))

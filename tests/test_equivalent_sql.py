@@ -64,6 +64,11 @@ JOBS = {
     "market_price_check": report_jobs.market_price_check,
     "sales_ledger": report_jobs.sales_ledger,
     "listing_dealer_at_scrape": report_jobs.listing_dealer_at_scrape,
+    "daily_stock_by_make": report_jobs.daily_stock_by_make,
+    "monthly_price_index": report_jobs.monthly_price_index,
+    "listing_price_cube": report_jobs.listing_price_cube,
+    "make_distinctive_words": report_jobs.make_distinctive_words,
+    "make_spelling_suggestions": report_jobs.make_spelling_suggestions,
 }
 
 
