@@ -43,9 +43,8 @@ BAND_LOW = 20000
 BAND_HIGH = 50000
 
 # Words counted in descriptions: maximal runs of letters, digits and
-# underscores, kept only when made of three or more ASCII letters.
-WORD_RUN_PATTERN = r"[\p{L}\p{N}_]+"
-ASCII_WORD_PATTERN = r"^[a-z]{3,}\z"
+# underscores that are made of three or more ASCII letters.
+WORD_PATTERN = r"(?<![\p{L}\p{N}_])[a-z]{3,}+(?![\p{L}\p{N}_])"
 
 
 def _col(c: Column | str) -> Column:
@@ -112,9 +111,8 @@ def price_band(c: Column | str, low=BAND_LOW, high=BAND_HIGH) -> Column:
 
 def words(c: Column | str) -> Column:
     """ASCII words of three or more letters of the lower-cased text, in order."""
-    runs = F.regexp_extract_all(F.lower(_col(c)), F.lit(WORD_RUN_PATTERN), 0)
-    kept = F.filter(runs, lambda w: w.rlike(ASCII_WORD_PATTERN))
-    return F.coalesce(kept, F.array().cast("array<string>"))
+    found = F.regexp_extract_all(F.lower(_col(c)), F.lit(WORD_PATTERN), 0)
+    return F.coalesce(found, F.array().cast("array<string>"))
 
 
 def round_tenths_half_even(x: Column | str) -> Column:
@@ -191,6 +189,11 @@ def strip_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"(?U)^\s+|\s+\z", "")
 
 
+def after_epoch(micros: Column | str) -> Column:
+    """The zone-less timestamp so many microseconds after 1970 began."""
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.expr("interval '0.000001' second") * _col(micros)
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from one zone-less timestamp to another, whatever the session's time zone."""
     seconds = (_col(end) - _col(start)).cast("interval second").cast("decimal(20,6)")

@@ -43,5 +43,8 @@ def with_dealer_state(rows: DataFrame, periods: DataFrame, at: str) -> DataFrame
         F.col("city").alias("dealer_city"), F.col("state").alias("dealer_state"), F.col("rating").alias("dealer_rating"),
     )
     during = (F.col("valid_from") <= F.col(at)) & (F.col("valid_to").isNull() | (F.col(at) < F.col("valid_to")))
-    joined = rows.join(then, (F.col("dealer_id") == F.col("_dealer")) & during, "left")
-    return joined.drop("_dealer", "valid_from", "valid_to")
+    # Rows without a dealer stay out of the join, which could send them all to one task.
+    with_dealer = rows.where("dealer_id is not null")
+    joined = with_dealer.join(then, (F.col("dealer_id") == F.col("_dealer")) & during, "left")
+    found = joined.drop("_dealer", "valid_from", "valid_to")
+    return found.unionByName(rows.where("dealer_id is null"), allowMissingColumns=True)

@@ -1,22 +1,23 @@
 """A price model for clean listings, trained and applied with Spark ML.
 
-Features: make, model and city (indexed, one-hot encoded, unseen values kept
-in their own slot), model year and days on market (missing values imputed by
-the training median). The target is the log of the asking price, fitted by
-regularized linear regression; predictions are turned back into prices.
-Training and scoring are distributed Spark ML stages; nothing is collected.
+Features: make, model and city, hashed into a vector of fixed size, so the many
+spellings in free text never have to be listed on one machine; model year and days
+on market, with missing values imputed by the training median. The target is the log
+of the asking price, fitted by regularized linear regression; predictions are turned
+back into prices.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CATEGORICAL = ("make_name", "model_name", "city")
 NUMERIC = ("year", "daysonmarket")
+HASHED_SIZE = 2**16
 
 
 def _prepared(clean: DataFrame) -> DataFrame:
@@ -30,21 +31,13 @@ def _prepared(clean: DataFrame) -> DataFrame:
 
 
 def price_pipeline(reg_param: float = 0.3, max_iter: int = 50) -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="frequencyDesc")
-        for c in CATEGORICAL
-    ]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in CATEGORICAL],
-        outputCols=[f"{c}_vec" for c in CATEGORICAL],
-        handleInvalid="keep",
-    )
+    hasher = FeatureHasher(inputCols=list(CATEGORICAL), outputCol="hashed", numFeatures=HASHED_SIZE)
     imputer = Imputer(inputCols=list(NUMERIC), outputCols=[f"{c}_f" for c in NUMERIC], strategy="median")
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_vec" for c in CATEGORICAL] + [f"{c}_f" for c in NUMERIC], outputCol="features"
+    assembler = VectorAssembler(inputCols=["hashed", *[f"{c}_f" for c in NUMERIC]], outputCol="features")
+    model = LinearRegression(
+        featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter, solver="l-bfgs"
     )
-    model = LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter)
-    return Pipeline(stages=[*indexers, encoder, imputer, assembler, model])
+    return Pipeline(stages=[hasher, imputer, assembler, model])
 
 
 def train_price_model(clean: DataFrame, reg_param: float = 0.3) -> PipelineModel:

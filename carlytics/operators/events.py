@@ -39,11 +39,10 @@ def typed_events(events: DataFrame) -> DataFrame:
 
 
 def state_parts(typed: DataFrame) -> DataFrame:
-    """Per listing, mergeable figures: latest event, latest priced offer, count.
+    """Per listing: latest event, latest priced offer and number of events.
 
-    Both 'latest' values are maxima of structs ordered by (event_time,
-    event_id), so partial results merge by taking the greater one and counts
-    merge by adding; the streaming state merge relies on that.
+    Both 'latest' values are maxima of structs ordered by (event_time, event_id), so
+    Spark combines them before the shuffle.
     """
     priced = F.col("kind").isin(*ACTIVE_TYPES) & F.col("price").isNotNull()
     return typed.groupBy("listing_id").agg(
@@ -53,15 +52,6 @@ def state_parts(typed: DataFrame) -> DataFrame:
     )
 
 
-def merge_state_parts(parts: DataFrame) -> DataFrame:
-    """Figures of separate sets of events as one row per listing."""
-    return parts.groupBy("listing_id").agg(
-        F.max("last_event").alias("last_event"),
-        F.max("last_offer").alias("last_offer"),
-        F.sum("events").alias("events"),
-    )
-
-
 def finish_state(state: DataFrame) -> DataFrame:
     """Readable current state: status, current price, last event time, events."""
     kind = F.col("last_event.kind")

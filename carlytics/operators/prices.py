@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carlytics.functions.columns import valid_decimal
+from carlytics.functions.columns import valid_decimal, words
 from carlytics.operators.asof import with_latest_fact
 from carlytics.operators.events import ACTIVE_TYPES, typed_events
 
@@ -37,6 +37,32 @@ def market_price_check(current: DataFrame) -> DataFrame:
     )
 
 
+def word_price_premium(current: DataFrame) -> DataFrame:
+    """How much dearer listings with a word are than all others, each against its own market.
+
+    A listing's price is taken relative to the median of its make, model and year, where that
+    has two listings at least. What listings without a word cost follows from the totals, so
+    no word is looked up in the texts of others.
+    """
+    checked = market_price_check(current).where("comparables >= 2 and price_ratio is not null").select("listing_id", "price_ratio")
+    rated = checked.join(current.select("listing_id", "description"), "listing_id")
+    everyone = rated.agg(F.struct(F.count("*").alias("n"), F.sum("price_ratio").alias("total"))).scalar()
+    with_word = (
+        rated.select("price_ratio", F.explode(F.array_distinct(words("description"))).alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("listings"), F.sum("price_ratio").alias("total"))
+        .withColumn("everyone", everyone)
+    )
+    others = F.col("everyone.n") - F.col("listings")
+    compared = with_word.select(
+        "word",
+        "listings",
+        (F.col("total") / F.col("listings")).alias("ratio_with"),
+        F.try_divide(F.col("everyone.total") - F.col("total"), others).alias("ratio_without"),
+    )
+    return compared.withColumn("premium", F.try_divide("ratio_with", "ratio_without"))
+
+
 def sales_ledger(events: DataFrame, raw: DataFrame, current: DataFrame) -> DataFrame:
     """Every sale with its car and the last asking price known by then.
 

@@ -12,8 +12,7 @@ A window per group then puts the NULL-word entry first and the words after it
 by count and word; a `row_number` filter keeps four entries, which Spark turns
 into a per-partition group limit ahead of the shuffle, so a group with a huge
 vocabulary never travels whole. The final grouping reuses the window's
-partitioning. Descriptions are tokenized once, on as many tasks as the session
-has cores.
+partitioning. Descriptions are tokenized once.
 """
 
 from __future__ import annotations

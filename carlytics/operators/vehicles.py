@@ -1,14 +1,17 @@
-"""Vehicles seen under more than one listing id (relisted cars), by VIN."""
+"""Vehicles followed by VIN: relisted cars and odometers that went back."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carlytics.functions.columns import null_if_sentinel, valid_decimal
+from carlytics.functions.columns import micros_between, null_if_sentinel, valid_decimal
 from carlytics.operators.asof import with_latest_fact
 from carlytics.operators.latest import EPOCH
 
+# A whole number of at most nine digits, plain or in groups of three, with or without its unit.
+MILEAGE_PATTERN = r"^(?=(?:,?[0-9]){1,9}(?: mi)?\z)(?:[0-9]+|[0-9]{1,3}(?:,[0-9]{3})+)(?: mi)?\z"
+
 
 def vin_relisting_groups(raw: DataFrame) -> DataFrame:
     """Per VIN carried by two or more listing ids: the ids and the scrape span.
@@ -68,3 +71,34 @@ def relisting_price_change(raw: DataFrame) -> DataFrame:
         F.col("begin.price").alias("new_price"),
         (F.col("begin.price") - F.col("fact.price")).alias("price_change"),
     )
+
+
+def mileage_rollbacks(raw: DataFrame) -> DataFrame:
+    """Readings of a vehicle's mileage that are lower than one taken earlier, under any listing.
+
+    Readings taken at the same moment never count against each other. Each day of a vehicle
+    is searched by itself against the highest mileage of the days before, so a VIN that very
+    many rows share is spread over as many tasks as it has days.
+    """
+    mileage = F.when(F.col("mileage").rlike(MILEAGE_PATTERN), F.regexp_replace("mileage", "[^0-9]", "").cast("bigint"))
+    readings = (
+        raw.select(null_if_sentinel("vin").alias("vin"), "listing_id", "scraped_at", mileage.alias("mileage"))
+        .where("vin is not null and mileage is not null")
+        .distinct()
+        .withColumn("day", F.to_date("scraped_at"))
+    )
+    days_before = Window.partitionBy("vin").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = readings.groupBy("vin", "day").agg(F.max("mileage").alias("highest"))
+    days = days.select("vin", "day", F.max("highest").over(days_before).alias("highest_before_day"))
+    earlier_that_day = Window.partitionBy("vin", "day").orderBy("since").rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        readings.withColumn("since", micros_between(F.expr(EPOCH), F.col("scraped_at")))
+        .withColumn("highest_that_day", F.max("mileage").over(earlier_that_day))
+        .join(days, ["vin", "day"])
+        .withColumn("highest_before", F.greatest("highest_before_day", "highest_that_day"))
+        .where(F.col("mileage") < F.col("highest_before"))
+        .select(
+            "vin", "listing_id", "scraped_at", "mileage", "highest_before",
+            (F.col("highest_before") - F.col("mileage")).alias("rolled_back"),
+        )
+    )

@@ -680,6 +680,66 @@ distances AS (
 SELECT raw_make, rows, best[2] AS make_id, best[3] AS catalog_make, CAST(best[1] AS INTEGER) AS edits
 FROM unknown LEFT JOIN closest USING (typed)"""
 
+OFFERS_AFTER_SALE_SQL = f"""WITH {_DEDUP_EVENTS}, {_TYPED_EVENTS}
+SELECT DISTINCT event_id, listing_id, event_time AS sold_at, scraped_at
+FROM typed JOIN car_listings USING (listing_id)
+WHERE kind = 'sold' AND scraped_at > event_time AND scraped_at <= event_time + INTERVAL 30 DAY
+  AND received_at <= event_time + INTERVAL 30 DAY AND ingested_at <= scraped_at + INTERVAL 30 DAY"""
+
+LISTING_SILENCE_ALERTS_SQL = """SELECT listing_id, scraped_at AS silent_since, scraped_at + INTERVAL 30 DAY AS alert_at, seen_again_at
+FROM (SELECT *, lead(scraped_at) OVER (PARTITION BY listing_id ORDER BY scraped_at) AS seen_again_at
+      FROM (SELECT DISTINCT listing_id, scraped_at FROM car_listings) s) n
+WHERE (seen_again_at IS NULL OR seen_again_at > scraped_at + INTERVAL 30 DAY)
+  AND scraped_at + INTERVAL 30 DAY < (SELECT MAX(scraped_at) FROM car_listings)"""
+
+DEALER_SCRAPE_VISITS_SQL = """WITH scrapes AS (
+  SELECT dealer_id, listing_id, scraped_at,
+    coalesce(scraped_at - lag(scraped_at) OVER past > INTERVAL 24 HOUR, TRUE) AS begins
+  FROM car_listings WHERE dealer_id IS NOT NULL WINDOW past AS (PARTITION BY dealer_id ORDER BY scraped_at)
+), numbered AS (
+  SELECT *, SUM(CAST(begins AS INTEGER)) OVER (PARTITION BY dealer_id ORDER BY scraped_at) AS visit FROM scrapes
+)
+SELECT dealer_id, MIN(scraped_at) AS visit_start, MAX(scraped_at) AS visit_end, COUNT(*) AS scrapes,
+  COUNT(DISTINCT listing_id) AS listings
+FROM numbered GROUP BY dealer_id, visit"""
+
+MILEAGE_ROLLBACKS_SQL = r"""WITH readings AS (
+  SELECT DISTINCT vin, listing_id, scraped_at, CAST(replace(regexp_extract(mileage, '^[0-9,]+'), ',', '') AS BIGINT) AS mileage
+  FROM car_listings
+  WHERE vin NOT IN ('None', 'NULL', '') AND regexp_full_match(mileage, '([0-9]{1,9}|[0-9]{1,3}(,[0-9]{3}){1,2})( mi)?')
+)
+SELECT *, highest_before - mileage AS rolled_back
+FROM (SELECT *, (SELECT MAX(mileage) FROM readings e WHERE e.vin = r.vin AND e.scraped_at < r.scraped_at) AS highest_before
+      FROM readings r) h
+WHERE mileage < highest_before"""
+
+SHARE_STILL_UNSOLD_SQL = f"""WITH {_DEDUP_EVENTS}, {_TYPED_EVENTS},
+first_seen AS (SELECT listing_id, MIN(scraped_at) AS first_seen FROM car_listings GROUP BY 1),
+followed AS (
+  SELECT make_name, kind, epoch_us(coalesce(event_time, (SELECT MAX(scraped_at) FROM car_listings))) - epoch_us(first_seen) AS micros
+  FROM ({CURRENT_LISTINGS_SQL}) c JOIN first_seen USING (listing_id)
+  LEFT JOIN typed ON typed.listing_id = c.listing_id AND kind IN ('sold', 'delisted') AND event_time >= first_seen
+  QUALIFY row_number() OVER (PARTITION BY c.listing_id ORDER BY event_time, kind DESC) = 1
+), days AS (SELECT make_name, micros // 86400000000 AS days, coalesce(kind = 'sold', FALSE) AS sold FROM followed),
+sales AS (
+  SELECT make_name, days, SUM(COUNT(*)) OVER (PARTITION BY make_name ORDER BY days DESC) AS at_risk, COUNT(*) FILTER (WHERE sold) AS sold
+  FROM days GROUP BY make_name, days
+)
+SELECT *, product(1 - sold / at_risk) OVER (PARTITION BY make_name ORDER BY days) AS share_unsold FROM sales WHERE sold > 0"""
+
+WORD_PRICE_PREMIUM_SQL = f"""WITH rated AS (
+  SELECT listing_id, price_ratio, list_distinct({_WORDS}) AS words
+  FROM ({MARKET_PRICE_CHECK_SQL}) m JOIN ({CURRENT_LISTINGS_SQL}) c USING (listing_id)
+  WHERE comparables >= 2 AND price_ratio IS NOT NULL
+), used AS (SELECT word, COUNT(*) AS listings, SUM(price_ratio) AS total
+            FROM (SELECT unnest(words) AS word, price_ratio FROM rated) u GROUP BY word),
+everyone AS (SELECT COUNT(*) AS n, SUM(price_ratio) AS total FROM rated),
+compared AS (
+  SELECT word, listings, used.total / listings AS ratio_with,
+    (everyone.total - used.total) / nullif(n - listings, 0) AS ratio_without FROM used, everyone
+)
+SELECT *, ratio_with / nullif(ratio_without, 0) AS premium FROM compared"""
+
 QUERIES = {
     "clean_listings": CLEAN_LISTINGS_SQL,
     "make_model_summary": MAKE_MODEL_SUMMARY_SQL,
@@ -748,4 +808,10 @@ QUERIES = {
     "listing_price_cube": LISTING_PRICE_CUBE_SQL,
     "make_distinctive_words": MAKE_DISTINCTIVE_WORDS_SQL,
     "make_spelling_suggestions": MAKE_SPELLING_SUGGESTIONS_SQL,
+    "mileage_rollbacks": MILEAGE_ROLLBACKS_SQL,
+    "share_still_unsold": SHARE_STILL_UNSOLD_SQL,
+    "word_price_premium": WORD_PRICE_PREMIUM_SQL,
+    "offers_after_sale": OFFERS_AFTER_SALE_SQL,
+    "listing_silence_alerts": LISTING_SILENCE_ALERTS_SQL,
+    "dealer_scrape_visits": DEALER_SCRAPE_VISITS_SQL,
 }

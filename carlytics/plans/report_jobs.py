@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from carlytics.functions.columns import micros_between
 from carlytics.operators import cities, dealer_periods, dimensions, estimator, events, latest, make_words, price_cube, price_index
-from carlytics.operators import prices, sampling, segments, spelling, statistics, stock, summary, vehicles
-from carlytics.operators.upserts import current_listings
+from carlytics.operators import prices, sampling, segments, spelling, statistics, stock, summary, survival, vehicles
+from carlytics.operators.latest import current_listings
 from carlytics.plans.cleaning_jobs import clean_listings, raw_listings
 from carlytics.sources.parquet_files import write_parquet
 from carlytics.sources.tables import read_table
@@ -336,3 +336,20 @@ def make_distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def make_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog make that each unmatched make spelling probably means."""
     return spelling.make_spelling_suggestions(raw_listings(spark, data_dir), read_table(spark, data_dir, "make_catalog"))
+
+
+def mileage_rollbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scrapes that show a lower mileage than an earlier one of the same vehicle."""
+    return vehicles.mileage_rollbacks(raw_listings(spark, data_dir))
+
+
+def share_still_unsold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each make's listings still unsold after each number of days."""
+    return survival.share_still_unsold(
+        deduplicated_events(spark, data_dir), raw_listings(spark, data_dir), current_clean_listings(spark, data_dir)
+    )
+
+
+def word_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much dearer or cheaper cars advertised with each description word are than others."""
+    return prices.word_price_premium(current_clean_listings(spark, data_dir))

@@ -5,10 +5,11 @@
 
 The job name is a `stream_<name>` function of `carlytics.streaming`
 (`clean_listings`, `make_model_summary`, `band_report`, `daily_counts`,
-`current_listings`, `price_events`, `export_band_report`, `dealer_changes`). Without `--every`
+`current_listings`, `price_events`, `export_band_report`, `dealer_changes`,
+`dealer_visits`, `silence_alerts`, `offers_after_sale`). Without `--every`
 the query processes the files present and stops; with it the query keeps
-running at that interval. `--state` names the listing state folder of the
-`price_events` stream.
+running at that interval. `offers_after_sale` reads the output of `price_events`
+and, from the folder that `--listings` names, the raw listings.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from carlytics.streaming import dealers, export_files, listings, price_events
+from carlytics.streaming import dealers, export_files, listings, price_events, silence, sold_offers, visits
 
-MODULES = (listings, price_events, export_files, dealers)
+MODULES = (listings, price_events, export_files, dealers, visits, silence, sold_offers)
 
 
 def find_stream(name: str):
@@ -39,7 +40,7 @@ def main(argv=None) -> int:
     parser.add_argument("checkpoint", help="checkpoint folder of the query (progress and state)")
     parser.add_argument("--every", help="keep running, triggering at this interval (e.g. '1 minute')")
     parser.add_argument("--files-per-batch", type=int, default=100, help="files read per micro-batch")
-    parser.add_argument("--state", help="listing state folder (price_events only)")
+    parser.add_argument("--listings", help="folder where raw listings arrive (offers_after_sale only)")
     args = parser.parse_args(argv)
     job = find_stream(args.job)
     if job is None:
@@ -48,8 +49,8 @@ def main(argv=None) -> int:
     options = {"files_per_batch": args.files_per_batch}
     if args.every:
         options["trigger"] = {"processingTime": args.every}
-    if args.state:
-        options["state_dir"] = args.state
+    if args.listings:
+        options["listings_dir"] = args.listings
     listings.finish(job(spark, args.source, args.output, args.checkpoint, **options))
     return 0
 

@@ -49,8 +49,3 @@ def complete_folders(spark: SparkSession, path: str) -> list[str]:
     files, location = _file_system(spark, f"{path}/*/_SUCCESS")
     return [found.getPath().getParent().getName() for found in files.globStatus(location) or []]
 
-
-def delete_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the calling run has written."""
-    files, location = _file_system(spark, path)
-    files.delete(location, True)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from carlytics.operators.dealer_periods import counting_changes, dealer_periods
-from carlytics.operators.upserts import read_keyed
 from carlytics.sources.tables import DEALER_CHANGE_SCHEMA
-from carlytics.streaming.listings import keep_table
+from carlytics.streaming.batches import read_batches, store_batches
 
 
 def stream_dealer_changes(
@@ -22,9 +21,9 @@ def stream_dealer_changes(
     changes = (
         spark.readStream.schema(DEALER_CHANGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     )
-    return keep_table(changes, output_dir, counting_changes, checkpoint_dir, trigger, mode="append")
+    return store_batches(changes, output_dir, checkpoint_dir, trigger, reduce=counting_changes)
 
 
 def read_dealer_history(spark: SparkSession, output_dir: str) -> DataFrame:
     """The dealers' periods as of the last micro-batch of `stream_dealer_changes`."""
-    return dealer_periods(read_keyed(spark, output_dir, counting_changes))
+    return dealer_periods(read_batches(spark, output_dir))

@@ -2,7 +2,7 @@
 
 New files in the folder are picked up as they appear (`maxFilesPerTrigger`),
 read as physical lines, parsed one line at a time as the line-based report
-does, and folded into the same per-group state as the listing stream report.
+does, and stored as the same figures per group as the listing stream report.
 The file source logs which files it has read, so a restart reads each file
 exactly once.
 """
@@ -14,8 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carlytics.functions.columns import price_band
 from carlytics.sources import export_lines as lines_ops
-from carlytics.operators.segments import band_contributions, band_state
-from carlytics.streaming.listings import keep_band_report
+from carlytics.streaming.listings import store_band_figures
 
 
 def stream_export_band_report(
@@ -29,4 +28,4 @@ def stream_export_band_report(
     lines = spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", files_per_batch).text(source_dir)
     parsed = lines_ops.parse_csv_lines(lines_ops.drop_header_lines(lines), keep=())
     rows = lines_ops.keep_measurable(parsed, keep=()).withColumn("price_range", price_band("price"))
-    return keep_band_report(band_state(band_contributions(rows)), output_dir, checkpoint_dir, trigger)
+    return store_band_figures(rows, output_dir, checkpoint_dir, trigger)

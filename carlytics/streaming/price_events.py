@@ -1,4 +1,4 @@
-"""The price event feed as a stream: each event passed on once, state merged.
+"""The price event feed as a stream: each event passed on once, and the state of each listing.
 
 Events have to arrive in `received_at` order: of several copies of an event, the
 one kept is the least of the micro-batch in which its id first appears. An
@@ -6,9 +6,9 @@ aggregation keyed by `event_id` remembers every id ever seen (no watermark, sinc
 redelivery may come any time later) with the time of its first micro-batch, and
 later copies are dropped. That memory lives in Spark's state store.
 
-Each batch's new events also go into a per-listing state table (status, current
-price, last event time, event count). Both tables store a batch under its number,
-so a batch that is run again replaces its own rows.
+The table stores a batch under its number, so a batch that is run again replaces its own
+rows. The state of each listing (status, current price, last event time, event count) is
+read from the same table, so it can never disagree with the events.
 """
 
 from __future__ import annotations
@@ -19,9 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carlytics.operators import events as ev
 from carlytics.operators.latest import ordered_row
-from carlytics.operators.upserts import KeyedTable, read_keyed, require_progress
 from carlytics.sources.tables import PRICE_EVENT_SCHEMA
-from carlytics.streaming.listings import AVAILABLE_NOW
+from carlytics.streaming.batches import read_batches, store_batches
 
 
 def read_event_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 100) -> DataFrame:
@@ -46,45 +45,24 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     return new.select(*[F.col(c) if c == "event_id" else F.col("_row")[c].alias(c) for c in stream.columns])
 
 
-def _as_stored(events: DataFrame) -> DataFrame:
-    """Events are unique across batches, so there is nothing to combine."""
-    return events
-
-
 def stream_price_events(
-    spark: SparkSession,
-    source_dir: str,
-    events_dir: str,
-    checkpoint_dir: str,
-    state_dir: str | None = None,
-    files_per_batch: int = 100,
+    spark: SparkSession, source_dir: str, events_dir: str, checkpoint_dir: str, files_per_batch: int = 100,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Pass each event on once to `events_dir`; optionally keep listing state current."""
-    require_progress(spark, events_dir, checkpoint_dir)
-    events_table = KeyedTable(events_dir, _as_stored)
-    state_table = KeyedTable(state_dir, ev.merge_state_parts) if state_dir else None
-
-    def handle(fresh: DataFrame, batch_id: int) -> None:
-        stored = events_table.merge(fresh, batch_id)
-        if state_table:
-            state_table.merge(ev.state_parts(ev.typed_events(stored)), batch_id)
-
-    return (
-        first_deliveries(read_event_stream(spark, source_dir, files_per_batch))
-        .writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(**(trigger or AVAILABLE_NOW))
-        .start()
-    )
+    """Pass each event on once to the table in `events_dir`."""
+    fresh = first_deliveries(read_event_stream(spark, source_dir, files_per_batch))
+    return store_batches(fresh, events_dir, checkpoint_dir, trigger, mode="update")
 
 
 def read_events_table(spark: SparkSession, events_dir: str) -> DataFrame:
-    """The deduplicated events written by `stream_price_events`."""
-    return read_keyed(spark, events_dir, _as_stored)
+    """The events written by `stream_price_events`, each once.
+
+    If the clock went back between two batches, the stream may have passed on an event
+    again. The first copy is kept.
+    """
+    return ev.dedup_events(read_batches(spark, events_dir).drop("batch_id"))
 
 
-def read_listing_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The listing state table as status, current price, last event time and count."""
-    return ev.finish_state(read_keyed(spark, state_dir, ev.merge_state_parts))
+def read_listing_state(spark: SparkSession, events_dir: str) -> DataFrame:
+    """Status, current price, last event time and event count per listing, from the same table."""
+    return ev.finish_state(ev.state_parts(ev.typed_events(read_events_table(spark, events_dir))))

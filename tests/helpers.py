@@ -40,8 +40,27 @@ def duckdb_rows(data_dir: str, sql: str, names):
     return [tuple(norm(r[i]) for i in idx) for r in cur.fetchall()]
 
 
-def assert_same_rows(actual, expected):
+def close(a, b):
+    """Equal but for the last digits of floats, which depend on the order of additions."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-11)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(close, a, b))
+    return a == b
+
+
+def differing_rows(actual, expected):
+    """Rows of either side without a counterpart on the other."""
     a, b = Counter(actual), Counter(expected)
-    only_a = list((a - b).elements())[:5]
-    only_b = list((b - a).elements())[:5]
-    assert a == b, f"only in actual: {only_a}; only in expected: {only_b}"
+    only_a, only_b = list((a - b).elements()), list((b - a).elements())
+    for row in list(only_a) if len(only_a) < 1000 else ():
+        found = next((i for i, other in enumerate(only_b) if close(row, other)), None)
+        if found is not None:
+            only_a.remove(row)
+            del only_b[found]
+    return only_a, only_b
+
+
+def assert_same_rows(actual, expected):
+    only_a, only_b = differing_rows(actual, expected)
+    assert not only_a and not only_b, f"only in actual: {only_a[:5]}; only in expected: {only_b[:5]}"

@@ -65,6 +65,9 @@ JOBS = {
     "sales_ledger": report_jobs.sales_ledger,
     "listing_dealer_at_scrape": report_jobs.listing_dealer_at_scrape,
     "daily_stock_by_make": report_jobs.daily_stock_by_make,
+    "mileage_rollbacks": report_jobs.mileage_rollbacks,
+    "share_still_unsold": report_jobs.share_still_unsold,
+    "word_price_premium": report_jobs.word_price_premium,
     "monthly_price_index": report_jobs.monthly_price_index,
     "listing_price_cube": report_jobs.listing_price_cube,
     "make_distinctive_words": report_jobs.make_distinctive_words,

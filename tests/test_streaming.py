@@ -10,10 +10,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from carlytics import storage
-from carlytics.operators import cleaning, dealer_periods, events, segments, summary, upserts
+from carlytics.operators import cleaning, dealer_periods, events, latest, segments, summary
 from carlytics.sources.tables import DEALER_CHANGE_SCHEMA, PRICE_EVENT_SCHEMA
-from carlytics.streaming import dealers, export_files, listings, price_events
+from carlytics.streaming import batches, dealers, export_files, listings, price_events
 from tests.fixtures import GOLDEN, raw_frame
 from tests.helpers import assert_same_rows, rows_of
 
@@ -82,34 +81,31 @@ def test_stream_upsert_keeps_latest_and_is_idempotent(spark, scratch):
     out, ck = scratch + "/table", scratch + "/ck"
     _run_twice(spark, scratch, lambda src: listings.stream_current_listings(spark, src, out, ck))
     clean = cleaning.clean_listings(_all_rows(spark), keep=("scraped_at", "ingested_at"))
-    expected = rows_of(upserts.current_listings(clean))
-    assert_same_rows(rows_of(listings.read_current_listings(spark, out)), expected)
-    # Merging an older batch again changes nothing.
-    upserts.KeyedTable(out, upserts.current_listings).merge(clean.where("listing_id < 5"), 2)
+    expected = rows_of(latest.current_listings(clean))
     assert_same_rows(rows_of(listings.read_current_listings(spark, out)), expected)
     row1 = [r for r in listings.read_current_listings(spark, out).collect() if r.listing_id == 1][0]
     assert row1.price == 18999.99
 
 
-def _largest(rows):
-    return rows.groupBy("k").agg(F.max("v").alias("v"))
+def test_batch_that_stopped_half_way_is_unread_until_it_ran_again(spark, scratch):
+    src, out, ck = scratch + "/src", scratch + "/table", scratch + "/ck"
 
+    def run(*values):
+        spark.createDataFrame([(v,) for v in values], "v int").write.mode("append").parquet(src)
+        rows = spark.readStream.schema("v int").parquet(src)
+        listings.finish(batches.store_batches(rows, out, ck))
 
-def test_keyed_table_combines_batches_and_survives_a_stop(spark, scratch):
-    table = upserts.KeyedTable(scratch + "/table", _largest)
-    for batch in range(18):
-        table.merge(spark.createDataFrame([(0, batch), (batch, batch)], "k int, v int"), batch)
-    expected = {0: 17, **{b: b for b in range(1, 18)}}
-    assert dict(upserts.read_keyed(spark, table.path, _largest).collect()) == expected
-    folders = storage.complete_folders(spark, table.path)
-    assert "batches-0-7" in folders and "batches-0-0" not in folders
-    # A batch that stopped while it was written is not read, and running it again completes it.
-    spark.createDataFrame([(99, 99)], "k int, v int").write.parquet(table.path + "/batches-18-18")
-    os.remove(table.path + "/batches-18-18/_SUCCESS")
-    assert dict(upserts.read_keyed(spark, table.path, _largest).collect()) == expected
-    for _ in range(2):
-        upserts.KeyedTable(table.path, _largest).merge(spark.createDataFrame([(5, 50)], "k int, v int"), 18)
-        assert dict(upserts.read_keyed(spark, table.path, _largest).collect()) == expected | {5: 50}
+    run(1)
+    run(2, 3)
+    stored = {r.v: r.batch_id for r in batches.read_batches(spark, out).collect()}
+    assert stored == {1: 0, 2: 1, 3: 1}
+    # The second batch stops before its end: neither its folder nor the stream's progress is complete.
+    os.remove(out + "/batch_id=1/_SUCCESS")
+    for name in ("1", ".1.crc"):
+        os.remove(f"{ck}/commits/{name}")
+    assert [r.v for r in batches.read_batches(spark, out).collect()] == [1]
+    run(4)
+    assert {r.v: r.batch_id for r in batches.read_batches(spark, out).collect()} == stored | {4: 2}
 
 
 def test_new_checkpoint_over_kept_output_is_refused(spark, scratch):
@@ -145,19 +141,32 @@ EVENTS_2 = [
 
 
 def test_event_stream_dedup_and_state(spark, scratch):
-    src, out, ck, state = (scratch + p for p in ("/src", "/events", "/ck", "/state"))
+    src, out, ck = (scratch + p for p in ("/src", "/events", "/ck"))
     spark.createDataFrame(_events(EVENTS_1), PRICE_EVENT_SCHEMA).write.mode("append").parquet(src)
-    listings.finish(price_events.stream_price_events(spark, src, out, ck, state))
+    listings.finish(price_events.stream_price_events(spark, src, out, ck))
     spark.createDataFrame(_events(EVENTS_2), PRICE_EVENT_SCHEMA).write.mode("append").parquet(src)
-    listings.finish(price_events.stream_price_events(spark, src, out, ck, state))
+    listings.finish(price_events.stream_price_events(spark, src, out, ck))
     every = spark.createDataFrame(_events(EVENTS_1 + EVENTS_2), PRICE_EVENT_SCHEMA)
     assert_same_rows(rows_of(price_events.read_events_table(spark, out)), rows_of(events.dedup_events(every)))
     expected = rows_of(events.listing_current_state(every))
-    assert_same_rows(rows_of(price_events.read_listing_state(spark, state)), expected)
-    got = {r.listing_id: (r.status, r.current_price, r.events) for r in price_events.read_listing_state(spark, state).collect()}
+    assert_same_rows(rows_of(price_events.read_listing_state(spark, out)), expected)
+    got = {r.listing_id: (r.status, r.current_price, r.events) for r in price_events.read_listing_state(spark, out).collect()}
     assert got == {100: ("delisted", 18000.0, 3), 200: ("sold", None, 1), 300: ("active", 8500.0, 2)}
 
 
+def test_event_passed_on_again_counts_once(spark, scratch):
+    """When the clock goes back between two batches, a redelivered event looks new to the stream."""
+    out = scratch + "/events"
+    for batch, rows in enumerate([EVENTS_1[:2], EVENTS_2[:2]]):
+        spark.createDataFrame(_events(rows), PRICE_EVENT_SCHEMA).write.parquet(f"{out}/batch_id={batch}")
+    assert sorted((r.event_id, r.received_at.day) for r in price_events.read_events_table(spark, out).collect()) == [
+        (1, 1), (2, 1), (5, 2),
+    ]
+    assert [(r.listing_id, r.status, r.events) for r in price_events.read_listing_state(spark, out).collect()] == [
+        (100, "delisted", 3)
+    ]
+
+
 def test_event_copies_in_several_files_of_one_batch(spark, scratch):
     # The copy received first stands in the file written last.
     src, out = scratch + "/src", scratch + "/events"
