@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from carlytics.llm.recurrent_model import END, RecurrentModel
 from carlytics.llm.words import spaced_words, utf8_texts
 
-MODEL_WORDS = 4094  # with the end and the shared token, 64 classes of 64
-FREQUENT_WORDS = 100_000  # words whose counts every task holds
+MODEL_WORDS = 1022  # with the end and the shared token, 32 classes of 32
+FREQUENT_WORDS = 100_000  # words whose counts every task holds, at most
 SHARED = 1  # token of all words that the recurrent model does not tell apart
 ROUNDS = 3
 COUNTED = 300_000  # distinct words a task holds while it counts
@@ -54,6 +54,24 @@ def count_words(docs: DataFrame) -> DataFrame:
     return parts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int = FREQUENT_WORDS) -> list[tuple[str, int]]:
+    """The most frequent words with their counts, falling; all words of about the same count or none.
+
+    How many words there are of each magnitude, in steps of 2%, tells from which count on
+    they are few enough. So only these words reach the driver.
+    """
+    magnitude = F.floor(F.log("n") * 50)
+    sizes = {r.m: r.words for r in counts.groupBy(magnitude.alias("m")).agg(F.count("*").alias("words")).collect()}
+    least, found = None, 0
+    for m in sorted(sizes, reverse=True):
+        found += sizes[m]
+        if found > most:
+            break
+        least = m
+    chosen = counts.where(magnitude >= least).collect() if least is not None else []
+    return sorted(((r.word, r.n) for r in chosen), key=lambda w: (-w[1], w[0]))
+
+
 class _Tokens:
     """Tokens and known counts of the frequent words."""
 
@@ -121,9 +139,9 @@ def score_documents(
     counts = count_words(training).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = counts.where(F.col("word") == END_WORD).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
-    table = _Tokens([(r.word, r.n) for r in frequent], model_words)
-    of_model = [r.n for r in frequent if r.word != END_WORD][:model_words]
+    frequent = frequent_words(counts)
+    table = _Tokens(frequent, model_words)
+    of_model = [n for word, n in frequent if word != END_WORD][:model_words]
     rest = total - ends - sum(of_model)
     spread = math.log10(rest + (distinct - len(of_model)) + 1)  # smoothed size of the shared token
 

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import numpy as np
 
-HIDDEN = 32
-CLASS_SIZE = 64
+HIDDEN = 16
+CLASS_SIZE = 32
 END = 0
 WINDOW = 16  # steps that gradients flow back through
-STREAMS = 16  # token streams trained side by side
+STREAMS = (16, 256)  # fewest and most token streams trained side by side
+STREAM_TOKENS = 4096  # length of a stream, as far as their number allows
 SCORED = 32_768  # states whose next token is scored at once
 
 
@@ -116,7 +117,7 @@ class RecurrentModel:
         result[order] = totals
         return result
 
-    def train(self, tokens: np.ndarray, rate: float = 0.1) -> None:
+    def train(self, tokens: np.ndarray, rate: float = 0.2) -> None:
         """One pass of truncated backpropagation through documents laid end to end.
 
         The row is cut into parallel streams. Their state passes from window to
@@ -125,13 +126,14 @@ class RecurrentModel:
         """
         if len(tokens) < 2:
             return
-        steps = -(-(len(tokens) - 1) // STREAMS)
-        missing = steps * STREAMS + 1 - len(tokens)
+        streams = min(max(len(tokens) // STREAM_TOKENS, STREAMS[0]), STREAMS[1])
+        steps = -(-(len(tokens) - 1) // streams)
+        missing = steps * streams + 1 - len(tokens)
         tokens = np.concatenate([tokens, np.resize(tokens[1:], missing)])
-        given = tokens[: steps * STREAMS].reshape(STREAMS, steps).T
-        wanted = tokens[1 : steps * STREAMS + 1].reshape(STREAMS, steps).T
+        given = tokens[: steps * streams].reshape(streams, steps).T
+        wanted = tokens[1 : steps * streams + 1].reshape(streams, steps).T
         squares = {name: np.full_like(w, 1e-2) for name, w in self.weights.items()}
-        state = np.zeros((STREAMS, HIDDEN), np.float32)
+        state = np.zeros((streams, HIDDEN), np.float32)
         for start in range(0, steps, WINDOW):
             gradients, state = self._gradients(given[start : start + WINDOW], wanted[start : start + WINDOW], state)
             for name, (rows, change) in gradients.items():
@@ -139,7 +141,7 @@ class RecurrentModel:
                 self.weights[name][rows] -= rate * change / np.sqrt(squares[name][rows])
 
     def _gradients(self, given: np.ndarray, wanted: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
-        w, passed, states = self.weights, [], []
+        w, passed, states, streams = self.weights, [], [], given.shape[1]
         for tokens in given:
             state = state * (tokens != END)[:, None].astype(np.float32)  # a new document starts afresh
             after, *parts = self.step(tokens, state)
@@ -167,9 +169,9 @@ class RecurrentModel:
         back = of_class @ w["class"].T
         back[order] += sorted_back
         gates, inner_weights = np.zeros_like(w["gates"]), np.zeros_like(w["state"])
-        inputs = np.zeros((len(given), STREAMS, 3 * HIDDEN), np.float32)
+        inputs = np.zeros((len(given), streams, 3 * HIDDEN), np.float32)
         later = np.zeros_like(state)
-        back = back.reshape(len(given), STREAMS, HIDDEN)
+        back = back.reshape(len(given), streams, HIDDEN)
         for t in range(len(given) - 1, -1, -1):
             tokens, before, reset, keep, inner, new = passed[t]
             change = back[t] + later
@@ -187,11 +189,11 @@ class RecurrentModel:
         by_token = np.add.reduceat(inputs.reshape(n, -1)[order], firsts)
         every = slice(None)
         return {
-            "input": (read, by_token / STREAMS),
-            "gates": (every, gates / STREAMS),
-            "state": (every, inner_weights / STREAMS),
-            "class": (every, flat.T @ of_class / STREAMS),
-            "class_bias": (every, of_class.sum(axis=0) / STREAMS),
-            "token": (used, spread / STREAMS),
-            "token_bias": (used, np.add.reduceat(of_token, starts) / STREAMS),
+            "input": (read, by_token / streams),
+            "gates": (every, gates / streams),
+            "state": (every, inner_weights / streams),
+            "class": (every, flat.T @ of_class / streams),
+            "class_bias": (every, of_class.sum(axis=0) / streams),
+            "token": (used, spread / streams),
+            "token_bias": (used, np.add.reduceat(of_token, starts) / streams),
         }, state

@@ -15,7 +15,7 @@ from carlytics.llm.chat import format_conversations, read_back
 from carlytics.llm.language_id import LanguageModel, fit_languages, language
 from carlytics.llm.language_model import score_documents
 from carlytics.llm.pieces import PieceCodec, Segmenter, Vocabulary
-from carlytics.llm.recurrent_model import STREAMS, RecurrentModel
+from carlytics.llm.recurrent_model import RecurrentModel
 from tests.llm.helpers import LOWER, SPACED, odd_texts, sentence, table
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -104,16 +104,16 @@ def test_gradients_match_differences():
     rng = np.random.default_rng(1)
     model = RecurrentModel(np.arange(1, 131))
     model.weights = {k: (w + rng.normal(0, 0.2, w.shape)).astype(np.float64) for k, w in model.weights.items()}
-    given, wanted = rng.integers(0, 130, (2, 4, STREAMS))
+    given, wanted = rng.integers(0, 130, (2, 4, 16))
 
     def loss():
-        state, total = np.zeros((STREAMS, model.weights["state"].shape[0])), 0.0
+        state, total = np.zeros((16, model.weights["state"].shape[0])), 0.0
         for tokens, following in zip(given, wanted, strict=True):
             state = model.step(tokens, state * (tokens != 0)[:, None])[0]
             total -= model.log_probabilities(state, following).sum()
-        return total / STREAMS
+        return total / 16
 
-    found, _ = model._gradients(given, wanted, np.zeros((STREAMS, model.weights["state"].shape[0])))
+    found, _ = model._gradients(given, wanted, np.zeros((16, model.weights["state"].shape[0])))
     for name, (rows, change) in found.items():
         full = np.zeros_like(model.weights[name])
         full[rows] = change
