@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, passes: int | None = None) -> DataFrame:
     """Component of every node named in `links` (columns `a`, `b` of bigint).
 
     Returns `node`, `root`: the smallest node reachable. Alternates the large
@@ -14,8 +14,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     one, until the links no longer change; long chains halve in every pass.
     Passes are cut off by `checkpoint()`. Links to itself, repeated links and
     an empty table are fine; a link with a null end is left out.
+
+    With a number of `passes`, stops after so many. Nodes with one root are then
+    connected, but connected ones may still have different roots.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    if passes:
+        for _ in range(passes):
+            links = _small_star(_large_star(links))
+        both_ends = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), "b"))).alias("x")
+        return links.select(both_ends).groupBy(F.col("x.a").alias("node")).agg(F.min("x.b").alias("root")).checkpoint()
     before = None
     while True:
         digest = Observation()
