@@ -47,12 +47,12 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives back its text."""
     docs = read_table(spark, data_dir, "documents")
     codec = PieceCodec(spark, piece_model_path())
-    encoded = docs.select("doc_id", "text", codec.encode(F.col("text")).alias("piece_ids"))
-    return encoded.select(
+    coded = docs.select("doc_id", "text", codec.encode_and_decode(F.col("text")).alias("coded"))
+    return coded.select(
         "doc_id",
-        F.coalesce(F.size("piece_ids"), F.lit(0)).cast("bigint").alias("n_pieces"),
-        "piece_ids",
-        codec.decode(F.col("piece_ids")).eqNullSafe(F.col("text")).alias("restored"),
+        F.coalesce(F.size("coded.piece_ids"), F.lit(0)).cast("bigint").alias("n_pieces"),
+        "coded.piece_ids",
+        F.col("coded.decoded").eqNullSafe(F.col("text")).alias("restored"),
     )
 
 

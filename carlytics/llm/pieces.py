@@ -10,7 +10,7 @@ their UTF-8 bytes, so decoding gives back every text exactly.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from itertools import chain
 from math import log
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"  # stands for a space inside pieces
 UNKNOWN_PENALTY = 10.0
 REMEMBERED = 200_000  # chunks whose segmentation a worker keeps
+LONGEST = 32  # characters of a chunk that it keeps, so that text without spaces cannot fill its memory
+SLICE = 256  # texts whose result is held at once
 
 
 class _State(dict):
@@ -74,7 +76,7 @@ class _Segmentations(dict):
 
     def __missing__(self, chunk: str) -> tuple[int, ...]:
         ids = self.best_path(chunk)
-        if len(self) < REMEMBERED:
+        if len(self) < REMEMBERED and len(chunk) <= LONGEST:
             self[chunk] = ids
         return ids
 
@@ -106,9 +108,22 @@ class Vocabulary:
         """Built where it is used, and kept by a worker from task to task."""
         return Segmenter(self)
 
+    @cached_property
+    def joined(self) -> list[bytes]:
+        """What each id stands for; all that decoding needs."""
+        joined = [b""] * self.size
+        for value, number in enumerate(self.bytes):
+            joined[number] = bytes([value])
+        for piece, (number, _) in self.pieces.items():
+            joined[number] = piece.replace(SPACE, " ").encode()
+        return joined
+
+    def decode(self, ids: Iterable[int]) -> str:
+        return b"".join(map(self.joined.__getitem__, ids))[1:].decode(errors="replace")
+
 
 class Segmenter:
-    """Segments and joins texts with one vocabulary."""
+    """Segments texts with one vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.bytes = vocabulary.bytes
@@ -122,11 +137,6 @@ class Segmenter:
         pattern = f"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+" if newline else f"{SPACE}*[^{SPACE}]+|{SPACE}+"
         self.chunks = re.compile(pattern if apart else r"(?s).+").findall
         self.known = _Segmentations(self.best_path)
-        self.joined = [b""] * vocabulary.size
-        for value, number in enumerate(self.bytes):
-            self.joined[number] = bytes([value])
-        for piece, (number, _) in pieces.items():
-            self.joined[number] = piece.replace(SPACE, " ").encode()
 
     def best_path(self, chunk: str) -> tuple[int, ...]:
         """Piece ids of the segmentation of `chunk` with the highest total score."""
@@ -164,8 +174,11 @@ class Segmenter:
             ids.extend(chain.from_iterable(map(self.known.__getitem__, self.chunks(part.replace(" ", SPACE)))))
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.joined.__getitem__, ids))[1:].decode(errors="replace")
+
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        for start in range(0, len(batch), SLICE):
+            yield batch.slice(start, SLICE)
 
 
 class PieceCodec:
@@ -180,16 +193,24 @@ class PieceCodec:
 
     def encode(self, text: Column) -> Column:
         """Piece ids of each text as array<int>."""
+        return self.encode_and_decode(text)["piece_ids"]
+
+    def encode_and_decode(self, text: Column) -> Column:
+        """Piece ids of each text, and the text that they decode to, as `piece_ids` and `decoded`."""
         vocabulary = self.vocabulary
 
-        @F.arrow_udf("array<int>")
-        def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            segmenter = vocabulary.value.segmenter
-            for batch in batches:
-                ids = [None if t is None else np.array(segmenter.encode(t), np.int32) for t in (v.as_py() for v in batch)]
-                yield pa.array(ids, pa.list_(pa.int32()))
+        @F.arrow_udf("struct<piece_ids: array<int>, decoded: string>")
+        def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encode, decode = vocabulary.value.segmenter.encode, vocabulary.value.decode
+            for part in _slices(batches):
+                ids, texts = [], []
+                for value in part:
+                    found = encode(value.as_py()) if value.is_valid else None
+                    ids.append(None if found is None else np.array(found, np.int32))
+                    texts.append(None if found is None else decode(found))
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(texts, pa.string())], ["piece_ids", "decoded"])
 
-        return encoded(text)
+        return coded(text)
 
     def decode(self, ids: Column) -> Column:
         """The text of each array of piece ids."""
@@ -197,9 +218,9 @@ class PieceCodec:
 
         @F.arrow_udf("string")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            segmenter = vocabulary.value.segmenter
-            for batch in batches:
-                lists = (v.values.to_numpy().tolist() if v.is_valid else None for v in batch)
-                yield pa.array([None if v is None else segmenter.decode(v) for v in lists], pa.string())
+            decode = vocabulary.value.decode
+            for part in _slices(batches):
+                lists = (v.values.to_numpy().tolist() if v.is_valid else None for v in part)
+                yield pa.array([None if v is None else decode(v) for v in lists], pa.string())
 
         return decoded(ids)
