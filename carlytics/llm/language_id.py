@@ -230,4 +230,5 @@ def language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
                 [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], fields=list(kind)
             )
 
-    return labelled(text)
+    # Otherwise a filter on the result would have Spark label every text twice.
+    return labelled.asNondeterministic()(text)
