@@ -1,14 +1,15 @@
 """Raw documents to training tokens, in five stages.
 
 Each stage gets the documents that the one before kept, with their columns, and
-its result is written and read again before the next.
+its result is written and read again before the next. Stages hold a document as one
+struct while they work, so it may have columns of any name.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carlytics.llm.contamination import contamination, is_contaminated
@@ -20,43 +21,51 @@ from carlytics.llm.pieces import PieceCodec
 from carlytics.sources.tables import read_table
 
 
+def _documents(rows: DataFrame, columns: list[str], changed: dict[str, Column] | None = None) -> DataFrame:
+    """The columns of the struct `document`, some of them replaced."""
+    changed = changed or {}
+    return rows.select(*[changed.get(c, F.col("document")[c]).alias(c) for c in columns])
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language at all; a missing `lang` is filled in."""
-    found = docs.withColumn("_found", language(spark, fit_languages(docs), F.col("text")))
-    known = found.where(F.col("_found.lang") != UNDETERMINED)
-    return known.withColumn("lang", F.coalesce("lang", "_found.lang")).drop("_found")
+    found = docs.select(F.struct("*").alias("document"), language(spark, fit_languages(docs), F.col("text")).alias("found"))
+    lang = F.coalesce("document.lang", "found.lang")
+    return _documents(found.where(F.col("found.lang") != UNDETERMINED), docs.columns, {"lang": lang})
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that many documents share, and documents of which no word is left."""
-    kept = drop_shared_lines(docs)
-    left = kept.where(F.col("kept_text").rlike(r"[^\x20\x09-\x0D]"))
-    changed = {"text": F.col("kept_text"), "n_chars": F.char_length("kept_text").cast(docs.schema["n_chars"].dataType)}
-    return left.select(*[changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
+    left = drop_shared_lines(docs).where(F.col("kept_text").rlike(r"[^\x20\x09-\x0D]"))
+    length = F.char_length("kept_text").cast("bigint")
+    return _documents(left, docs.columns, {"text": F.col("kept_text"), "n_chars": length})
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group, and of rows that repeat id and text, one.
+    """Keep one document of each group, and one of rows that repeat both id and text.
 
-    An id that stands for several texts goes only if none of them is kept.
+    Rows are told apart by a hash of id and text, as an id may be missing or stand for
+    several texts.
     """
-    verdicts = near_duplicates(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.bool_or("kept").alias("_kept"))
-    dropped = verdicts.where("not _kept")
-    once = docs.dropDuplicates(["doc_id", "text"])
-    return once.join(dropped, F.col("doc_id") == F.col("_id"), "left_anti")
+    keyed = docs.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("key"))
+    verdicts = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "document.text"))
+    dropped = verdicts.where("not kept").select(F.col("doc_id").alias("key"))
+    return _documents(keyed.join(dropped, "key", "left_anti").dropDuplicates(["key"]), docs.columns)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat passages of the benchmark."""
-    found = docs.withColumn("_found", contamination(F.col("text"), read_table(spark, sf_dir, "benchmark")))
-    return found.where(~is_contaminated(F.col("_found"))).drop("_found")
+    found = contamination(F.col("text"), read_table(spark, sf_dir, "benchmark"))
+    judged = docs.select(F.struct("*").alias("document"), found.alias("found"))
+    return _documents(judged.where(~is_contaminated(F.col("found"))), docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Piece ids of each text, with the text as decoded from them."""
     codec = PieceCodec(spark, piece_model_path())
-    encoded = docs.withColumn("piece_ids", codec.encode(F.col("text")))
-    return encoded.withColumn("text", codec.decode(F.col("piece_ids")))
+    coded = docs.select(F.struct("*").alias("document"), codec.encode_and_decode(F.col("text")).alias("coded"))
+    decoded = {"text": F.col("coded.decoded"), "piece_ids": F.col("coded.piece_ids")}
+    return _documents(coded, [c for c in docs.columns if c != "piece_ids"] + ["piece_ids"], decoded)
 
 
 STAGES = [
