@@ -2,50 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(links: DataFrame, passes: int | None = None) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Component of every node named in `links` (columns `a`, `b` of bigint).
 
     Returns `node`, `root`: the smallest node reachable. Alternates the large
     and small star steps, which re-link each node's neighbours to the smallest
-    one, until the links no longer change; long chains halve in every pass.
+    one, until all that is left are stars; long chains halve in every pass.
     Passes are cut off by `checkpoint()`. Links to itself, repeated links and
     an empty table are fine; a link with a null end is left out.
-
-    With a number of `passes`, stops after so many. Nodes with one root are then
-    connected, but connected ones may still have different roots.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    if passes:
-        for _ in range(passes):
-            links = _small_star(_large_star(links))
-        both_ends = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), "b"))).alias("x")
-        return links.select(both_ends).groupBy(F.col("x.a").alias("node")).agg(F.min("x.b").alias("root")).checkpoint()
-    before = None
     while True:
-        digest = Observation()
-        mixed = F.xxhash64("a", "b")
-        links = (
-            _small_star(_large_star(links))
-            .observe(
-                digest,
-                F.count("*").alias("links"),
-                F.bit_xor(mixed).alias("mixed"),
-                F.sum(mixed % 1_000_003).alias("total"),
-            )
-            .checkpoint()
-        )
-        after = digest.get
-        if after == before:
-            break
-        before = after
-    roots = links.select("b").distinct()
-    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
-        roots.select(F.col("b").alias("node"), F.col("b").alias("root"))
-    )
+        links = _small_star(_large_star(links)).checkpoint()
+        ends = F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("root")), F.struct(F.col("b").alias("node"), F.col("b").alias("root")))
+        nodes = links.select(F.inline(ends)).groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("other"))
+        nodes = nodes.checkpoint()
+        # The steps keep connected what was, so once each node has one root, these are the components.
+        if nodes.where("root <> other").isEmpty():
+            return nodes.select("node", "root")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -181,9 +181,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     members = _with_pivots(members, _common_parts(sets), percent).checkpoint()
     to_pivot = members.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
     links = _confirmed(to_pivot, sets, percent).checkpoint()
-    roots = connected_components(links, passes=1)
+    roots = connected_components(links)
     rest = _confirmed(_across_components(members, roots, sets, percent).join(to_pivot, ["a", "b"], "left_anti"), sets, percent)
-    roots = connected_components(links.unionByName(rest))
+    roots = _joined(roots, rest.checkpoint())
 
     named = classes.select("set_id", "first_id").join(roots, F.col("set_id") == F.col("node"))
     names = named.groupBy("root").agg(F.min("first_id").alias("linked_id"))
@@ -199,6 +199,20 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
 
 
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The components `roots`, joined where one of the later `links` leads from one to another."""
+    if links.isEmpty():
+        return roots
+    for end in ("a", "b"):
+        at_end = roots.select(F.col("node").alias(end), "root")
+        links = links.join(at_end, end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+    further = connected_components(links).select(F.col("node").alias("root"), F.col("root").alias("further"))
+    joined = roots.join(further, "root", "left").select("node", F.coalesce("further", "root").alias("root"))
+    # Nodes that had no link before are their own roots.
+    alone = further.join(roots, F.col("root") == F.col("node"), "left_anti").select(F.col("root").alias("node"), F.col("further").alias("root"))
+    return joined.unionByName(alone)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs `a`, `b` whose full shingle sets are similar enough."""
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
