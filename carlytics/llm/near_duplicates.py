@@ -206,11 +206,11 @@ def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         at_end = roots.select(F.col("node").alias(end), "root")
         links = links.join(at_end, end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
-    further = connected_components(links).select(F.col("node").alias("root"), F.col("root").alias("further"))
+    found = connected_components(links)
+    further = found.select(F.col("node").alias("root"), F.col("root").alias("further"))
     joined = roots.join(further, "root", "left").select("node", F.coalesce("further", "root").alias("root"))
-    # Nodes that had no link before are their own roots.
-    alone = further.join(roots, F.col("root") == F.col("node"), "left_anti").select(F.col("root").alias("node"), F.col("further").alias("root"))
-    return joined.unionByName(alone)
+    # Nodes that had no link before are in no component yet.
+    return joined.unionByName(found.join(roots.select("node"), "node", "left_anti"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

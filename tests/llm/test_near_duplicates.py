@@ -4,7 +4,7 @@ from itertools import combinations
 import pytest
 
 from carlytics.llm.components import connected_components
-from carlytics.llm.near_duplicates import near_duplicates
+from carlytics.llm.near_duplicates import _joined, near_duplicates
 from tests.llm.helpers import LOWER, SPACED, odd_texts, sentence, table
 
 
@@ -70,3 +70,11 @@ def test_connected_components(spark, links):
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     chain = dict.fromkeys(range(41), 0) | dict.fromkeys((70, 80, 90), 70)
     assert found == (chain if len(links) > 2 else {})
+
+
+def test_later_links_join_components(spark):
+    roots = spark.createDataFrame([(1, 1), (2, 1), (5, 5), (6, 5), (7, 7), (8, 7)], "node bigint, root bigint")
+    links = spark.createDataFrame([(6, 2), (9, 10), (11, 8)], "a bigint, b bigint")
+    assert dict(_joined(roots, links.limit(0)).collect()) == dict(roots.collect())
+    joined = [tuple(r) for r in _joined(roots, links).collect()]
+    assert sorted(joined) == [(1, 1), (2, 1), (5, 1), (6, 1), (7, 7), (8, 7), (9, 9), (10, 9), (11, 7)]
