@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carlytics.llm.contamination import contamination, is_contaminated
+from carlytics.llm.contamination import find_passages, is_contaminated
 from carlytics.llm.filter_audit import audit_filters
 from carlytics.llm.language_id import fit_languages, language
 from carlytics.llm.language_model import score_documents
@@ -91,10 +91,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats passages of the benchmark, and of which items."""
-    docs = read_table(spark, data_dir, "documents")
-    found = docs.select("doc_id", contamination(F.col("text"), read_table(spark, data_dir, "benchmark")).alias("found"))
-    return found.select(
-        "doc_id",
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_passages(docs, read_table(spark, data_dir, "benchmark")).select(
+        "document.doc_id",
         "found.n_words",
         "found.n_hit",
         F.size("found.item_ids").cast("bigint").alias("n_items"),

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carlytics.llm.contamination import contamination, is_contaminated
+from carlytics.llm.contamination import find_passages, is_contaminated
 from carlytics.llm.jobs import piece_model_path
 from carlytics.llm.language_id import UNDETERMINED, fit_languages, language
 from carlytics.llm.line_dedup import drop_shared_lines
@@ -55,8 +55,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat passages of the benchmark."""
-    found = contamination(F.col("text"), read_table(spark, sf_dir, "benchmark"))
-    judged = docs.select(F.struct("*").alias("document"), found.alias("found"))
+    judged = find_passages(docs, read_table(spark, sf_dir, "benchmark"))
     return _documents(judged.where(~is_contaminated(F.col("found"))), docs.columns)
 
 

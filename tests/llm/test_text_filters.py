@@ -3,10 +3,10 @@
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pyspark.sql.functions as F
-import pytest
 
-from carlytics.llm.contamination import contamination, is_contaminated
+from carlytics.llm.contamination import Windows, find_passages, is_contaminated, search
 from carlytics.llm.line_dedup import drop_shared_lines
 from carlytics.llm.quality_votes import filter_quality
 from tests.llm.helpers import LOWER, PLAIN, SPACED, odd_texts, sentence, table
@@ -50,7 +50,7 @@ def test_benchmark_passages(spark):
         words[rng.randrange(len(words) + 1) : 0] = passage[start : start + rng.randrange(40)]
         texts.append(", ".join(words).upper())
     bench = spark.createDataFrame(items, "item_id bigint, text string")
-    found = table(spark, texts).select("doc_id", contamination(F.col("text"), bench).alias("c"))
+    found = find_passages(table(spark, texts), bench).select("document.doc_id", F.col("found").alias("c"))
     for row in found.select("doc_id", "c", is_contaminated(F.col("c")).alias("bad")).collect():
         words = PLAIN.findall((texts[row.doc_id] or "").translate(LOWER))
         hit, named = set(), set()
@@ -70,12 +70,32 @@ def test_benchmark_passages(spark):
             assert part == own[match.item_start : match.item_start + match.length]
 
 
-def test_benchmark_limits(spark):
-    bench = spark.createDataFrame([(1, "a b c")], "item_id bigint, text string")
-    docs = table(spark, ["a b c"])
-    assert docs.select(contamination(F.col("text"), bench.limit(0)).alias("c")).first().c.n_hit == 0
-    with pytest.raises(ValueError, match="in parts"):
-        contamination(F.col("text"), bench, max_bytes=2)
+def test_a_benchmark_searched_in_parts_gives_the_same(spark):
+    rng = random.Random(4)
+    items = [(i % 20, " ".join(sentence(rng, rng.choice([3, 14, 40]), 3))) for i in range(25)] + [(None, "same text here")]
+    bench = spark.createDataFrame(items, "item_id bigint, text string")
+    docs = table(spark, odd_texts() + [" ".join(sentence(rng, 60, 3)) for _ in range(20)])
+    whole, parts = (
+        sorted(find_passages(docs, bench, size).select("document.doc_id", "found").collect(), key=lambda r: r.doc_id)
+        for size in (10_000, 300)
+    )
+    assert whole == parts and any(len(r.found.item_ids) > 3 for r in whole)
+    assert {r.found.n_hit for r in find_passages(docs, bench.limit(0)).collect()} == {0}
+
+
+def test_longest_matches_of_repeated_words():
+    rng = random.Random(11)
+    for _ in range(200):
+        item, text = (rng.choices("ab", [5, 1], k=rng.randrange(3, 30)) for _ in range(2))
+        found = search(pa.array([" ".join(text)]), Windows([("x", " ".join(item))], size=3))[0]
+        longest = max(
+            ((n, -at, -place) for n in range(3, 30) for at in range(len(text) - n + 1) for place in range(len(item) - n + 1) if text[at : at + n] == item[place : place + n]),
+            default=None,
+        )
+        own = [(m["length"], -m["start"], -m["item_start"]) for m in found["matches"]]
+        assert own == ([longest] if longest else [])
+    often = search(pa.array(["la " * 200_000]), Windows([("song", "la " * 5_000)]))[0]
+    assert (often["n_hit"], often["matches"][0]["length"]) == (200_000, 5_000)
 
 
 def test_quality(spark):
