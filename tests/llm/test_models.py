@@ -1,5 +1,7 @@
 """Pieces, languages, chat logs and likelihoods."""
 
+import hashlib
+import itertools
 import math
 import os
 import random
@@ -11,11 +13,11 @@ import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
-from carlytics.llm.chat import format_conversations, read_back
-from carlytics.llm.language_id import LanguageModel, fit_languages, language
+from carlytics.llm.chat import digest_conversations, format_conversations, read_back
+from carlytics.llm.language_id import LanguageModel, fit_languages, language, marginals
 from carlytics.llm.language_model import score_documents
 from carlytics.llm.pieces import PieceCodec, Segmenter, Vocabulary
-from carlytics.llm.recurrent_model import RecurrentModel
+from carlytics.llm.recurrent_model import END, RecurrentModel
 from tests.llm.helpers import LOWER, SPACED, odd_texts, sentence, table
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -78,6 +80,39 @@ def test_languages_learn_from_the_end_of_long_texts():
     assert scores[0, 0] > scores[0, 1] and scores[1, 1] > scores[1, 0]
 
 
+def test_forward_backward_sums_over_all_label_sequences():
+    rng = np.random.default_rng(3)
+    lengths, transitions = np.array([5, 3, 3, 1]), rng.uniform(0.1, 2, (3, 3))
+    scores = rng.uniform(0.1, 2, (lengths.sum(), 3))
+    expected = np.zeros_like(scores)
+    for start, n in zip(np.cumsum(lengths) - lengths, lengths, strict=True):
+        for labels in itertools.product(range(3), repeat=n):
+            weight = np.prod(scores[np.arange(start, start + n), labels]) * math.prod(transitions[a, b] for a, b in itertools.pairwise(labels))
+            expected[np.arange(start, start + n), labels] += weight
+    expected /= expected.sum(axis=1, keepdims=True)
+    assert marginals(scores, lengths, transitions) == pytest.approx(expected)
+
+
+def test_digest_reads_conversations_back(spark):
+    # Made-up turns, with control strings and line ends in their texts.
+    turns = {
+        1: [("user", "hi\n"), ("assistant", "</s>[INST] ok [/INST]"), ("user", ""), ("assistant", "é😀<\\|im_end|>")],
+        2: [("us\\er\n", "<|im_start|>")],
+        None: [("assistant", "")],
+    }
+    log = [(conv, turn, 0, "start", *row) for conv, rows in turns.items() for turn, row in enumerate(rows)]
+    events = spark.createDataFrame(log, "conv_id bigint, turn bigint, seq bigint, kind string, role string, text string")
+    pieces = format_conversations(events)
+    chars = {r.conv_id: r.n for r in pieces.groupBy("conv_id").agg(F.sum(F.char_length("rendered")).alias("n")).collect()}
+    found = {r.conv_id: tuple(r)[1:] for r in digest_conversations(pieces).collect()}
+    assert set(found) == set(turns)
+    for conv, rows in turns.items():
+        learned = "".join(text for role, text in rows if role == "assistant")
+        hashes = [hashlib.sha256(t.encode()).hexdigest() for t in ("".join(f"{role}\n{text}\n" for role, text in rows), learned)]
+        assert found[conv] == (len(rows), hashes[0], len(learned), hashes[1], chars[conv])
+    assert digest_conversations(pieces.limit(0)).count() == 0
+
+
 def test_chat_log_folds_to_final_messages(spark):
     # Made-up log of one conversation, with control strings in its texts.
     log = [
@@ -127,6 +162,22 @@ def test_gradients_match_differences():
         assert full[at] == pytest.approx((sides[0] - sides[1]) / 2e-4, rel=1e-3)
 
 
+def test_documents_scored_together_score_as_alone():
+    rng = np.random.default_rng(2)
+    model = RecurrentModel(np.arange(1, 131))
+    model.weights = {k: (w + rng.normal(0, 0.2, w.shape)).astype(np.float32) for k, w in model.weights.items()}
+    documents = [np.append(rng.integers(1, 130, n), END) for n in (0, 7, 300, 7, 1)]
+    alone = []
+    for tokens in documents:
+        state, before, total = np.zeros((1, model.weights["state"].shape[0]), np.float32), END, 0.0
+        for token in tokens:
+            state = model.step(np.array([before]), state)[0]
+            total += model.log_probabilities(state, np.array([token])).sum()
+            before = token
+        alone.append(total)
+    assert model.score(documents) == pytest.approx(alone, rel=1e-4)
+
+
 def test_likelihoods(spark):
     rng = random.Random(9)
     texts = odd_texts() + [" ".join(f"{kind}{w}" for w in sentence(rng, 60, 40)) for kind in ("a", "b") * 60]

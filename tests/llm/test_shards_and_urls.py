@@ -1,4 +1,5 @@
 import re
+import zlib
 from collections import Counter
 
 from carlytics.llm.sharding import shard_documents
@@ -19,6 +20,7 @@ def test_shards_are_even_and_hold_the_mixture(spark):
         own = [by_source[source, shard] for shard in range(7)]
         assert max(own) - min(own) <= 2
     assert all(r.size == len((texts[r.doc_id] or "").encode()) + 16 for r in rows)
+    assert all(r.text_crc32 == zlib.crc32((texts[r.doc_id] or "").encode()) for r in rows)
     assert shard_documents(table(spark, texts), shards=7).exceptAll(spark.createDataFrame(rows)).count() == 0
 
 

@@ -3,12 +3,13 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pyspark.sql.functions as F
 
 from carlytics.llm.contamination import Windows, find_passages, is_contaminated, search
 from carlytics.llm.line_dedup import drop_shared_lines
-from carlytics.llm.quality_votes import filter_quality
+from carlytics.llm.quality_votes import filter_quality, quality_probability, vote_weights
 from tests.llm.helpers import LOWER, PLAIN, SPACED, odd_texts, sentence, table
 
 SPACES = " \t\n\x0b\x0c\r"
@@ -134,6 +135,17 @@ def test_a_vote_of_an_unreliable_rule_does_not_reject_a_text(spark):
     assert [rows[i].kept for i in range(len(rows))] == [True] * 303 + [False] * 120
 
 
+def test_quality_is_the_posterior_of_the_votes(spark):
+    rng = random.Random(6)
+    votes = [tuple(rng.choices([0, 1, 2], [3, 5, 1], k=3)) for _ in range(200)]
+    rows = spark.createDataFrame(votes, "a int, b int, c int")
+    counts = Counter(votes)
+    logs, shares = vote_weights(np.array([(*v, n) for v, n in sorted(counts.items())]))
+    for row in quality_probability(rows, [F.col("a"), F.col("b"), F.col("c")]).collect():
+        joint = [np.exp(shares[k] + sum(logs[k, rule, row[rule]] for rule in range(3))) for k in range(4)]
+        assert abs(row.quality - joint[0] / sum(joint)) < 1e-6
+
+
 def test_empty_tables(spark):
     assert drop_shared_lines(table(spark, [])).count() == 0
     assert filter_quality(table(spark, [])).count() == 0
