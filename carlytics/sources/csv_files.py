@@ -19,10 +19,15 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+ROWS_PER_FILE = 200_000
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write `df` as a folder of headed CSV part files, replacing earlier output."""
-    df.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
+
+def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write `df` as a folder of headed CSV part files, replacing earlier output.
+
+    A file whose fields span lines is read by one task, so no file gets more than `rows_per_file` rows.
+    """
+    df.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).options(**CSV_DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None, multiline: bool = True) -> DataFrame:

@@ -1,5 +1,7 @@
 """CSV writer and readers keep text exactly (made-up awkward values)."""
 
+from pyspark.sql import functions as F
+
 from carlytics.sources.csv_files import read_csv, read_string_csv, write_csv
 
 AWKWARD = [
@@ -33,3 +35,10 @@ def test_string_reader_uses_header_names(spark, scratch):
     assert back.columns == ["n", "text"]
     got = sorted((r.n, r.text) for r in back.collect())
     assert got == sorted((str(i), None if v == "" else v) for i, v in enumerate(AWKWARD))
+
+
+def test_large_output_is_read_by_many_tasks(spark, scratch):
+    write_csv(spark.range(450_000).coalesce(1).select("id", F.lit("two\nlines").alias("text")), scratch + "/out")
+    whole = F.count_if(F.col("text") == "two\nlines")
+    files = read_string_csv(spark, scratch + "/out").groupBy(F.input_file_name()).agg(whole.alias("rows")).collect()
+    assert sorted(f.rows for f in files) == [50_000, 200_000, 200_000]
