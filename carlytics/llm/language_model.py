@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -85,8 +86,7 @@ class _Tokens:
 
     def places_of(self, words: list[bytes]) -> np.ndarray:
         """Place of each word among the frequent ones; SHARED for any other."""
-        get = self.places.get
-        return np.fromiter((get(w, SHARED) for w in words), np.int32, len(words))
+        return np.fromiter(map(self.places.get, words, repeat(SHARED)), np.int32, len(words))
 
     def tokens(self, places: np.ndarray) -> np.ndarray:
         return np.append(np.where(places < self.n_tokens, places, SHARED), END)

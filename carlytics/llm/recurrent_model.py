@@ -21,12 +21,26 @@ SCORED = 32_768  # states whose next token is scored at once
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    """The logistic function, written over `x`."""
+    np.exp(np.negative(x, out=x), out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
+
+
+def _row_sums(x: np.ndarray) -> np.ndarray:
+    return x @ np.ones(x.shape[1], x.dtype)  # for short rows much faster than sum(axis=1)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
-    return x / x.sum(axis=1, keepdims=True)
+    """Shares of each row, written over `x`. States lie between -1 and 1, so no exponent gets large."""
+    np.exp(x, out=x)
+    x /= _row_sums(x)[:, None]
+    return x
+
+
+def _order(numbers: np.ndarray, end: int) -> np.ndarray:
+    """Stable order of numbers below `end`; short integers are sorted much faster."""
+    return np.argsort(numbers.astype(np.min_scalar_type(end)), kind="stable")
 
 
 class RecurrentModel:
@@ -62,26 +76,33 @@ class RecurrentModel:
     def step(self, tokens: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """Next state after reading `tokens`, and what its gradient needs."""
         w = self.weights
-        given = w["input"][tokens]
-        gates = _sigmoid(given[:, : 2 * HIDDEN] + state @ w["gates"])
+        given = w["input"].take(tokens, axis=0)
+        gates = state @ w["gates"]
+        gates += given[:, : 2 * HIDDEN]
+        gates = _sigmoid(gates)
         reset, keep = gates[:, :HIDDEN], gates[:, HIDDEN:]
         inner = state @ w["state"]
-        new = np.tanh(given[:, 2 * HIDDEN :] + reset * inner)
-        return new + keep * (state - new), reset, keep, inner, new
+        new = reset * inner
+        new += given[:, 2 * HIDDEN :]
+        np.tanh(new, out=new)
+        after = state - new
+        after *= keep
+        after += new
+        return after, reset, keep, inner, new
 
     def log_probabilities(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each next token."""
         w = self.weights
-        order = np.argsort(targets // CLASS_SIZE, kind="stable")
+        order = _order(targets // CLASS_SIZE, len(w["class_bias"]))
         states, targets = states[order], targets[order]
         classes, own = np.divmod(targets, CLASS_SIZE)
         logits = states @ w["class"] + w["class_bias"]
-        found = logits[np.arange(len(targets)), classes] - np.log(np.exp(logits).sum(axis=1))
+        found = logits[np.arange(len(targets)), classes] - np.log(_row_sums(np.exp(logits)))
         bounds = np.searchsorted(classes, np.arange(len(w["class_bias"]) + 1))
         for c in np.flatnonzero(np.diff(bounds)):
             part = slice(bounds[c], bounds[c + 1])
             logits = states[part] @ w["token"][c].T + w["token_bias"][c]
-            found[part] += logits[np.arange(len(logits)), own[part]] - np.log(np.exp(logits).sum(axis=1))
+            found[part] += logits[np.arange(len(logits)), own[part]] - np.log(_row_sums(np.exp(logits)))
         result = np.empty_like(found)
         result[order] = found
         return result
@@ -145,7 +166,7 @@ class RecurrentModel:
         for tokens in given:
             state = state * (tokens != END)[:, None].astype(np.float32)  # a new document starts afresh
             after, *parts = self.step(tokens, state)
-            passed.append((tokens, state, *parts))
+            passed.append((state, *parts))
             states.append(after)
             state = after
         flat, targets = np.concatenate(states), wanted.ravel()
@@ -153,7 +174,7 @@ class RecurrentModel:
         of_class = _softmax(flat @ w["class"] + w["class_bias"])
         of_class[np.arange(n), classes] -= 1
         # Tokens of one class lie side by side, so that each class takes one small product.
-        order = np.argsort(classes, kind="stable")
+        order = _order(classes, len(w["class_bias"]))
         used, starts = np.unique(classes[order], return_index=True)
         parts = [slice(a, b) for a, b in zip(starts, [*starts[1:], n], strict=True)]
         token, sorted_states = w["token"][used], flat[order]
@@ -168,25 +189,26 @@ class RecurrentModel:
             np.matmul(of_token[part].T, sorted_states[part], out=spread[i])
         back = of_class @ w["class"].T
         back[order] += sorted_back
-        gates, inner_weights = np.zeros_like(w["gates"]), np.zeros_like(w["state"])
-        inputs = np.zeros((len(given), streams, 3 * HIDDEN), np.float32)
+        before, reset, keep, inner, new = (np.stack(part) for part in zip(*passed))
+        by_new, by_keep, by_reset = (1 - keep) * (1 - new**2), (before - new) * keep * (1 - keep), inner * reset * (1 - reset)
+        going_on = (given != END)[:, :, None].astype(np.float32)
+        inputs, inners = np.empty((len(given), streams, 3 * HIDDEN), np.float32), np.empty_like(new)
+        d_reset, d_keep, d_new = np.split(inputs, 3, axis=2)
         later = np.zeros_like(state)
         back = back.reshape(len(given), streams, HIDDEN)
         for t in range(len(given) - 1, -1, -1):
-            tokens, before, reset, keep, inner, new = passed[t]
             change = back[t] + later
-            d_new = change * (1 - keep) * (1 - new**2)
-            d_keep = change * (before - new) * keep * (1 - keep)
-            d_reset = d_new * inner * reset * (1 - reset)
-            d_gates = np.concatenate([d_reset, d_keep], axis=1)
-            inputs[t] = np.concatenate([d_gates, d_new], axis=1)
-            gates += before.T @ d_gates
-            inner_weights += before.T @ (d_new * reset)
-            later = change * keep + d_gates @ w["gates"].T + (d_new * reset) @ w["state"].T
-            later *= (tokens != END)[:, None]
-        order = np.argsort(given.ravel(), kind="stable")
+            np.multiply(change, by_new[t], out=d_new[t])
+            np.multiply(change, by_keep[t], out=d_keep[t])
+            np.multiply(d_new[t], by_reset[t], out=d_reset[t])
+            np.multiply(d_new[t], reset[t], out=inners[t])
+            later = change * keep[t] + inputs[t, :, : 2 * HIDDEN] @ w["gates"].T + inners[t] @ w["state"].T
+            later *= going_on[t]
+        inputs, before = inputs.reshape(n, -1), before.reshape(n, -1)
+        gates, inner_weights = before.T @ inputs[:, : 2 * HIDDEN], before.T @ inners.reshape(n, -1)
+        order = _order(given.ravel(), len(w["input"]))
         read, firsts = np.unique(given.ravel()[order], return_index=True)
-        by_token = np.add.reduceat(inputs.reshape(n, -1)[order], firsts)
+        by_token = np.add.reduceat(inputs[order], firsts)
         every = slice(None)
         return {
             "input": (read, by_token / streams),
