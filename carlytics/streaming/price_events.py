price_event_stream_dedup: find redelivered events in the table instead of in streaming state

Symptom: The event stream spent most of its time and memory on remembering a full row for every event id it had ever seen, and reloaded all of them at each restart.
Evidence: Over 143,590 events the tasks took 1577 s per GB of input, with 663 s of JVM CPU and 71 s of garbage collection; executors reached 1005 MB. Each micro-batch was sorted four times, three of them around the state store.
Fix: Each micro-batch is reduced to the first copy of each event and anti-joined with the event ids that the table already holds. The stream keeps no state; a batch that runs again leaves out its own rows from the comparison.
Effect: at 1 GB of input CPU 486 -> 256 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 94 MB; at 6 GB of input CPU 854 -> 429 s, shuffle 0.79 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.62 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 134 -> 159 MB; with hot keys, at 1 GB of input CPU 511 -> 240 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 94 MB.

@@ -1,10 +1,9 @@
 """The price event feed as a stream: each event passed on once, and the state of each listing.
 
 Events have to arrive in `received_at` order: of several copies of an event, the
-one kept is the least of the micro-batch in which its id first appears. An
-aggregation keyed by `event_id` remembers every id ever seen (no watermark, since a
-redelivery may come any time later) with the time of its first micro-batch, and
-later copies are dropped. That memory lives in Spark's state store.
+one kept is the least of the micro-batch in which its id first appears. Later copies,
+however late they come, are found by their id in the table itself, so the stream keeps
+no state of its own.
 
 The table stores a batch under its number, so a batch that is run again replaces its own
 rows. The state of each listing (status, current price, last event time, event count) is
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carlytics.operators import events as ev
-from carlytics.operators.latest import ordered_row
 from carlytics.sources.tables import PRICE_EVENT_SCHEMA
 from carlytics.streaming.batches import read_batches, store_batches
 
@@ -31,18 +29,15 @@ def read_event_stream(spark: SparkSession, source_dir: str, files_per_batch: int
     )
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each event once: its first delivered copy, in the micro-batch where it first appears.
-
-    In a stream the current timestamp is that of the micro-batch, also when the batch
-    is run again. An id whose first timestamp is the current one is therefore new.
-    """
-    seen = stream.withColumn("_batch", F.current_timestamp()).groupBy("event_id").agg(
-        F.min(ordered_row(stream, "event_id", ev.COPY_ORDER)).alias("_row"),
-        F.min("_batch").alias("_first_batch"),
-    )
-    new = seen.where(F.col("_first_batch") == F.current_timestamp())
-    return new.select(*[F.col(c) if c == "event_id" else F.col("_row")[c].alias(c) for c in stream.columns])
+def first_deliveries(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Each event of a micro-batch that is not among the `earlier` ones, once: its first delivered copy."""
+    events = ev.dedup_events(batch)
+    if earlier is None:
+        return events
+    # Events without an id count as one event, which a join by id would not find.
+    nameless_came = earlier.where("event_id is null").exists()
+    new = events.join(earlier.select("event_id"), "event_id", "left_anti")
+    return new.where(F.col("event_id").isNotNull() | ~nameless_came)
 
 
 def stream_price_events(
@@ -50,15 +45,14 @@ def stream_price_events(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Pass each event on once to the table in `events_dir`."""
-    fresh = first_deliveries(read_event_stream(spark, source_dir, files_per_batch))
-    return store_batches(fresh, events_dir, checkpoint_dir, trigger, mode="update")
+    stream = read_event_stream(spark, source_dir, files_per_batch)
+    return store_batches(stream, events_dir, checkpoint_dir, trigger, reduce=first_deliveries, with_earlier=True)
 
 
 def read_events_table(spark: SparkSession, events_dir: str) -> DataFrame:
     """The events written by `stream_price_events`, each once.
 
-    If the clock went back between two batches, the stream may have passed on an event
-    again. The first copy is kept.
+    Tables begun with an earlier version may hold an event in two batches. The first copy is kept.
     """
     return ev.dedup_events(read_batches(spark, events_dir).drop("batch_id"))
 

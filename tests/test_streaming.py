@@ -155,7 +155,7 @@ def test_event_stream_dedup_and_state(spark, scratch):
 
 
 def test_event_passed_on_again_counts_once(spark, scratch):
-    """When the clock goes back between two batches, a redelivered event looks new to the stream."""
+    """A table of an earlier version can hold an event in two batches."""
     out = scratch + "/events"
     for batch, rows in enumerate([EVENTS_1[:2], EVENTS_2[:2]]):
         spark.createDataFrame(_events(rows), PRICE_EVENT_SCHEMA).write.parquet(f"{out}/batch_id={batch}")
@@ -167,6 +167,31 @@ def test_event_passed_on_again_counts_once(spark, scratch):
     ]
 
 
+def test_event_stream_finds_seen_events_in_its_table(spark, scratch):
+    src, out, ck = (scratch + p for p in ("/src", "/events", "/ck"))
+    nameless = (None, 500, "sold", None, 1, 1, "web")
+    for rows in ([*EVENTS_1, nameless], [*EVENTS_2, nameless], [nameless, EVENTS_1[0]]):
+        spark.createDataFrame(_events(rows), PRICE_EVENT_SCHEMA).write.mode("append").parquet(src)
+        listings.finish(price_events.stream_price_events(spark, src, out, ck))
+    stored = [(r.event_id, r.batch_id) for r in batches.read_batches(spark, out).collect()]
+    assert sorted(stored, key=str) == [(1, 0), (2, 0), (3, 0), (4, 0), (5, 1), (6, 1), (7, 1), (None, 0)]
+    # Nothing is kept in executor memory from batch to batch.
+    assert not os.path.exists(ck + "/state")
+
+
+def test_event_batch_that_runs_again_keeps_its_events(spark, scratch):
+    src, out, ck = (scratch + p for p in ("/src", "/events", "/ck"))
+    for rows in (EVENTS_1, EVENTS_2):
+        spark.createDataFrame(_events(rows), PRICE_EVENT_SCHEMA).write.mode("append").parquet(src)
+        listings.finish(price_events.stream_price_events(spark, src, out, ck))
+    stored = rows_of(batches.read_batches(spark, out))
+    # The stream stopped after its second batch was stored, but before that was noted.
+    for name in ("1", ".1.crc"):
+        os.remove(f"{ck}/commits/{name}")
+    listings.finish(price_events.stream_price_events(spark, src, out, ck))
+    assert_same_rows(rows_of(batches.read_batches(spark, out)), stored)
+
+
 def test_event_copies_in_several_files_of_one_batch(spark, scratch):
     # The copy received first stands in the file written last.
     src, out = scratch + "/src", scratch + "/events"
